@@ -8,47 +8,36 @@ from pyspark.sql import functions as F
 from crashlake.functions.labels import strip_unicode_space
 
 # M/d/yyyy h:mm:ss AM|PM, zero padding optional on month, day and hour.
-_US_FORM = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AP]M)$"
+_US_FORM = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$"
 # yyyy-MM-dd HH:mm:ss
-_ISO_FORM = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-
-
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+_ISO_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def parse_crash_timestamp(c: Column) -> Column:
     """Parse crash date text into a TIMESTAMP_NTZ; anything else, or an impossible date, is null.
 
-    The text is matched against the two accepted forms and the parts go through
-    ``try_make_timestamp_ntz``, which rejects dates that do not exist (02/30) and
-    never depends on the session time zone.
+    The trimmed text is checked against the two accepted forms, split into its
+    parts once, and the parts go through ``try_make_timestamp_ntz``, which
+    rejects dates that do not exist (02/30) and never depends on the session
+    time zone.
     """
     text = strip_unicode_space(c)
-    us_hour12 = _part(text, _US_FORM, 4)
-    pm = F.regexp_extract(text, _US_FORM, 7) == "PM"
-    us_hour = F.pmod(us_hour12, F.lit(12)) + F.when(pm, 12).otherwise(0)
+    parts = F.split(text, "[/ :-]")
+
+    def part(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    hour12 = part(3)
+    pm = F.get(parts, 6) == "PM"
     us_ts = F.when(
-        text.rlike(_US_FORM) & us_hour12.between(1, 12),
+        text.rlike(_US_FORM) & hour12.between(1, 12),
         F.try_make_timestamp_ntz(
-            _part(text, _US_FORM, 3),
-            _part(text, _US_FORM, 1),
-            _part(text, _US_FORM, 2),
-            us_hour,
-            _part(text, _US_FORM, 5),
-            _part(text, _US_FORM, 6),
+            part(2), part(0), part(1), F.pmod(hour12, F.lit(12)) + F.when(pm, 12).otherwise(0), part(4), part(5)
         ),
     )
     iso_ts = F.when(
         text.rlike(_ISO_FORM),
-        F.try_make_timestamp_ntz(
-            _part(text, _ISO_FORM, 1),
-            _part(text, _ISO_FORM, 2),
-            _part(text, _ISO_FORM, 3),
-            _part(text, _ISO_FORM, 4),
-            _part(text, _ISO_FORM, 5),
-            _part(text, _ISO_FORM, 6),
-        ),
+        F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), part(5)),
     )
     return F.coalesce(us_ts, iso_ts)
 

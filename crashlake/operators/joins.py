@@ -17,3 +17,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, kn
     """
     rows = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions than cores.
+
+    Large inputs arrive as many files and are left alone; a single large file
+    (one row group) would otherwise run CPU-heavy row work in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crashlake.functions.dates import hour_timestamp, parse_crash_timestamp
 from crashlake.functions.labels import normalize_label
 from crashlake.operators.assign import assign_roads, road_list
+from crashlake.operators.joins import spread_if_narrow
 from crashlake.operators.columns import column_presence, project_columns, require_columns
 from crashlake.schemas import LABEL_COLUMNS, REQUIRED_CRASH_COLUMNS
 from crashlake.session import checkpointed
@@ -42,7 +43,7 @@ def clean_accidents(crashes: DataFrame, roads: DataFrame, n_roads: int, seed: in
     """
     require_columns(crashes, REQUIRED_CRASH_COLUMNS + ["row_id"])
     passthrough = [c for c in crashes.columns if c != "crash_date"]
-    dated = with_date_parts(crashes)
+    dated = with_date_parts(spread_if_narrow(crashes))
     labelled = normalize_labels(dated)
     assigned = assign_roads(labelled, roads, n_roads, key="row_id", seed=seed)
     return assigned.select(*passthrough, "road_name", "crash_year", "crash_month_num", "crash_day")

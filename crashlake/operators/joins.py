@@ -25,6 +25,8 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     Large inputs arrive as many files and are left alone; a single large file
     (one row group) would otherwise run CPU-heavy row work in one task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -1,0 +1,35 @@
+"""Small file-system helpers over Hadoop's FileSystem API (local, HDFS or object stores)."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
+    """Version numbers of ``root/v=<n>`` folders that hold a _SUCCESS marker."""
+    fs, p = _fs_and_path(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix):
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                try:
+                    out.append(int(name[len(prefix):]))
+                except ValueError:
+                    continue
+    return sorted(out)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process wrote earlier in the same run."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -18,6 +18,7 @@ from crashlake.operators.columns import column_presence, project_columns, requir
 from crashlake.schemas import LABEL_COLUMNS, REQUIRED_CRASH_COLUMNS
 from crashlake.session import checkpointed
 from crashlake.sources.tables import read_table
+from crashlake.plans.reference_sql import CRASH_PARTS_CTE, crash_ts_sql, hour_ts_sql, label_sql
 
 
 def with_date_parts(df: DataFrame, date_col: str = "crash_date") -> DataFrame:
@@ -103,3 +104,60 @@ def run_require_crash_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_distinct_road_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return road_list(read_table(spark, base_dir, "road_points"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ROAD_LIST_CTE = """
+road_list AS (
+  SELECT road_name, min(point_id) AS first_point_id, count(*) AS n_points
+  FROM road_points WHERE road_name IS NOT NULL AND road_name <> '' GROUP BY road_name
+),
+numbered_roads AS (
+  SELECT CAST(row_number() OVER (ORDER BY first_point_id) - 1 AS BIGINT) AS position, road_name, first_point_id, n_points
+  FROM road_list
+)
+"""
+
+DISTINCT_ROAD_NAMES_SQL = f"""
+WITH {ROAD_LIST_CTE}
+SELECT position, road_name, first_point_id, CAST(n_points AS BIGINT) AS n_points FROM numbered_roads
+"""
+
+ASSIGN_ROADS_SQL = f"""
+WITH {ROAD_LIST_CTE},
+hashed AS (
+  SELECT row_id,
+         CAST(('0x' || substr(md5('42:' || CAST(row_id AS VARCHAR)), 1, 8))::UBIGINT % (SELECT count(*) FROM numbered_roads) AS BIGINT) AS road_index
+  FROM crash_reports
+)
+SELECT h.row_id, h.road_index, r.road_name FROM hashed h JOIN numbered_roads r ON r.position = h.road_index
+"""
+
+PARSE_CRASH_DATES_SQL = f"""
+WITH p AS (SELECT row_id, {crash_ts_sql('crash_date')} AS crash_ts FROM crash_reports)
+SELECT row_id, crash_ts, CAST(year(crash_ts) AS INTEGER) AS crash_year,
+       CAST(month(crash_ts) AS INTEGER) AS crash_month_num, CAST(day(crash_ts) AS INTEGER) AS crash_day
+FROM p
+"""
+
+NORMALIZE_LABELS_SQL = f"""
+SELECT row_id,
+       {label_sql('weather_condition')} AS weather_condition,
+       {label_sql('traffic_control_device')} AS traffic_control_device,
+       {label_sql('first_crash_type')} AS first_crash_type,
+       {label_sql('prim_contributory_cause')} AS prim_contributory_cause,
+       {label_sql('most_severe_injury')} AS most_severe_injury
+FROM crash_reports
+"""
+
+HOUR_TIMESTAMP_SQL = f"""
+WITH {CRASH_PARTS_CTE}
+SELECT row_id, {hour_ts_sql('crash_year', 'crash_month_num', 'crash_day', 'crash_hour')} AS crash_hour_ts FROM crash_parts
+"""
+
+EXTRACT_CRASH_COLUMNS_SQL = """
+SELECT row_id, crash_date, crash_hour, crash_day_of_week, weather_condition, traffic_control_device,
+       first_crash_type, prim_contributory_cause, num_units, most_severe_injury
+FROM crash_reports
+"""

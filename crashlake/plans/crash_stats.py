@@ -14,6 +14,7 @@ from crashlake.functions.labels import normalize_label
 from crashlake.operators.profile import stack_columns
 from crashlake.schemas import LABEL_COLUMNS
 from crashlake.sources.tables import read_table
+from crashlake.plans.reference_sql import label_sql
 
 QUARTILE_COLUMNS = ["num_units", "injuries_total", "posted_speed_limit", "latitude", "longitude"]
 DISTINCT_COLUMNS = ["crash_record_id", "street_name", "weather_condition", "prim_contributory_cause", "report_narrative"]
@@ -120,3 +121,30 @@ def run_approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_approx_top_streets(spark: SparkSession, base_dir: str) -> DataFrame:
     return heavy_streets(read_table(spark, base_dir, "crash_reports"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CRASHES_BY_HOUR_SQL = """
+SELECT crash_hour, count(*) AS n FROM crash_reports WHERE crash_hour IS NOT NULL GROUP BY crash_hour
+"""
+
+CRASHES_BY_WEEKDAY_SQL = """
+SELECT crash_day_of_week, count(*) AS n FROM crash_reports WHERE crash_day_of_week IS NOT NULL GROUP BY crash_day_of_week
+"""
+
+LABEL_VALUE_COUNTS_SQL = f"""
+WITH long AS (
+  SELECT 'weather_condition' AS column_name, {label_sql('weather_condition')} AS value FROM crash_reports
+  UNION ALL SELECT 'traffic_control_device', {label_sql('traffic_control_device')} FROM crash_reports
+  UNION ALL SELECT 'first_crash_type', {label_sql('first_crash_type')} FROM crash_reports
+  UNION ALL SELECT 'prim_contributory_cause', {label_sql('prim_contributory_cause')} FROM crash_reports
+  UNION ALL SELECT 'most_severe_injury', {label_sql('most_severe_injury')} FROM crash_reports
+  UNION ALL SELECT 'lighting_condition', lighting_condition FROM crash_reports
+  UNION ALL SELECT 'alignment', alignment FROM crash_reports
+),
+counts AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY column_name, value)
+SELECT column_name, value, n,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC) AS INTEGER) AS rank
+FROM counts
+"""

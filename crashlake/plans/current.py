@@ -54,3 +54,15 @@ class CurrentCrashes:
 def run_upsert_current_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
     table = CurrentCrashes(spark, work_dir(spark, "current-crashes"))
     return table.apply(read_table(spark, base_dir, "crash_reports"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+UPSERT_CURRENT_CRASHES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY crash_record_id ORDER BY ingested_at DESC, row_id DESC) AS rn,
+         count(*) OVER (PARTITION BY crash_record_id) AS n_lines
+  FROM crash_reports
+)
+SELECT crash_record_id, row_id, ingested_at, crash_date, most_severe_injury, num_units, n_lines FROM ranked WHERE rn = 1
+"""

@@ -11,6 +11,7 @@ from crashlake.plans.roads import road_features_from_ways
 from crashlake.plans.shared import shared_table
 from crashlake.schemas import MERGED_COLUMNS, REQUIRED_CRASH_COLUMNS, ROAD_TAG_KEYS
 from crashlake.sources.tables import read_table
+from crashlake.plans.reference_sql import label_sql
 
 FEATURE_COLUMNS = [*ROAD_TAG_KEYS, "maxspeed_kmh", "lit_bin", "oneway_bin"]
 
@@ -108,3 +109,11 @@ def run_distinct_road_attributes(spark: SparkSession, base_dir: str) -> DataFram
 
 def run_latest_weather_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return weather_counts_of_latest(merged_rows(spark, base_dir), 500)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_WEATHER_COUNTS_SQL = f"""
+WITH latest AS (SELECT weather_condition FROM crash_reports ORDER BY row_id DESC LIMIT 500)
+SELECT {label_sql('weather_condition')} AS weather_condition, count(*) AS n FROM latest GROUP BY 1
+"""

@@ -180,3 +180,59 @@ def run_lookup_answer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         "points",
     )
     return outcomes.unionByName(never)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MAXSPEED_KMH_SQL = """
+WITH s AS (SELECT DISTINCT way_id, element_at(tags, 'maxspeed')[1] AS maxspeed FROM ways),
+v AS (SELECT maxspeed, count(DISTINCT way_id) AS n_ways FROM s WHERE maxspeed IS NOT NULL GROUP BY maxspeed)
+SELECT maxspeed,
+       CASE WHEN lower(maxspeed) LIKE '%mph%'
+            THEN CAST(round(CAST(nullif(regexp_extract(maxspeed, '[0-9]+'), '') AS DECIMAL(20,0)) * 1.609, 1) AS DOUBLE)
+            ELSE CAST(CAST(nullif(regexp_extract(maxspeed, '[0-9]+'), '') AS DECIMAL(20,0)) AS DOUBLE) END AS maxspeed_kmh,
+       n_ways
+FROM v
+"""
+
+MAXSPEED_TOKEN_SQL = """
+WITH s AS (SELECT DISTINCT way_id, element_at(tags, 'maxspeed')[1] AS maxspeed FROM ways),
+v AS (SELECT maxspeed, count(DISTINCT way_id) AS n_ways FROM s WHERE maxspeed IS NOT NULL GROUP BY maxspeed)
+SELECT maxspeed,
+       TRY_CAST(list_filter(regexp_split_to_array(maxspeed, '\\s+'), lambda t: regexp_full_match(t, '[0-9]+'))[1] AS INTEGER) AS maxspeed_numeric,
+       n_ways
+FROM v
+"""
+
+ROAD_FLAGS_SQL = """
+WITH w AS (SELECT DISTINCT way_id, element_at(tags, 'lit')[1] AS lit, element_at(tags, 'oneway')[1] AS oneway FROM ways)
+SELECT way_id, lit, oneway,
+       CASE WHEN lit = 'yes' THEN 1 ELSE 0 END AS lit_bin,
+       CASE WHEN oneway = 'yes' THEN 1 WHEN oneway = 'no' THEN 0 END AS oneway_bin
+FROM w
+"""
+
+# Brute force: every point against every segment of every way, no grid.
+MATCH_POINTS_TO_WAYS_SQL = """
+WITH w AS (SELECT DISTINCT way_id, nodes FROM ways),
+seg AS (
+  SELECT way_id, nodes[i].lat AS lat1, nodes[i].lon AS lon1, nodes[i + 1].lat AS lat2, nodes[i + 1].lon AS lon2
+  FROM w, range(1, len(nodes)) t(i)
+),
+pairs AS (
+  SELECT p.point_id, s.way_id,
+         (s.lon1 - p.longitude) * 111195.0 * cos(radians(p.latitude)) AS ax,
+         (s.lat1 - p.latitude) * 111195.0 AS ay,
+         (s.lon2 - s.lon1) * 111195.0 * cos(radians(p.latitude)) AS dx,
+         (s.lat2 - s.lat1) * 111195.0 AS dy
+  FROM road_points p, seg s
+  WHERE p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+),
+d AS (
+  SELECT point_id, way_id, ax, ay, dx, dy,
+         CASE WHEN dx * dx + dy * dy > 0 THEN least(1.0, greatest(0.0, -(ax * dx + ay * dy) / (dx * dx + dy * dy))) ELSE 0.0 END AS t
+  FROM pairs
+)
+SELECT point_id, way_id, min(sqrt((ax + t * dx) ^ 2 + (ay + t * dy) ^ 2)) AS distance_m
+FROM d GROUP BY point_id, way_id HAVING min(sqrt((ax + t * dx) ^ 2 + (ay + t * dy) ^ 2)) <= 51.0
+"""

@@ -18,8 +18,9 @@ from crashlake.plans.reference_sql import label_sql
 
 QUARTILE_COLUMNS = ["num_units", "injuries_total", "posted_speed_limit", "latitude", "longitude"]
 DISTINCT_COLUMNS = ["crash_record_id", "street_name", "weather_condition", "prim_contributory_cause", "report_narrative"]
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ distinct counts: two deviations
+# (4%) stay inside a 5% error bound in 95% of runs.
+DISTINCT_RSD = 0.02
 # Rank accuracy of the quantile sketch: error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 

@@ -204,3 +204,19 @@ def test_new_members_are_exact_and_null_safe(spark):
     cand = spark.createDataFrame([("Vía", None), ("via", None), ("Vía", "x")], "a string, b string")
     got = sorted((r.a, r.b) for r in new_members(cand, existing, ["a", "b"]).collect())
     assert got == [("Vía", "x"), ("via", None)]
+
+
+def test_failed_star_check_keeps_the_previous_version(spark, sf0001, tmp_path):
+    from crashlake.plans import star
+    from crashlake.plans.merge import merged_rows
+
+    root = str(tmp_path / "star")
+    merged = merged_rows(spark, sf0001)
+    first, _ = star.refresh_star(spark, merged, root)
+    assert star.current_version(spark, root) == first
+    # A merged batch whose row ids repeat breaks the fact primary key.
+    doubled = merged.unionByName(merged.limit(3))
+    with pytest.raises(star.IntegrityError):
+        star.refresh_star(spark, doubled, root)
+    assert star.current_version(spark, root) == first
+    assert spark.read.parquet(f"{first}/fact_accidents").count() > 0

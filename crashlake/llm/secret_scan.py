@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from crashlake.llm.rows import document_key
 from crashlake.session import work_dir
 from crashlake.sources.tables import read_table
 
@@ -104,18 +105,13 @@ def mandatory_triples(pattern: str) -> Query:
     return asked if texts is None else _triples(texts)
 
 
-def _document_key() -> list[Column]:
-    # The hash tells rows that share an id apart.
-    return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
-
-
 def trigram_index(docs: DataFrame, queries: list[Query]) -> DataFrame:
     """Postings (triple, doc_id, text_hash) of the triples that the queries name."""
     named = sorted(set().union(*(alternative for q in queries for alternative in q)))
     lower = F.lower("text")
     held = F.filter(F.array(*map(F.lit, named)), lambda t: F.contains(F.col("lower"), t))
     return (
-        docs.select(*_document_key(), lower.alias("lower"))
+        docs.select(*document_key(), lower.alias("lower"))
         .select("doc_id", "text_hash", F.explode(held).alias("triple"))
     )
 
@@ -143,7 +139,7 @@ def matches(docs: DataFrame, rule: Rule, number: int) -> DataFrame:
     found = (
         docs.where(F.col("text").rlike(rule.pattern))
         .select(
-            *_document_key(),
+            *document_key(),
             F.posexplode(
                 F.arrays_zip(
                     F.transform(F.split("text", rule.pattern, -1), F.char_length).alias("gap"),
@@ -206,7 +202,7 @@ def secret_digest(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
         .agg(*counts, F.array_sort(F.collect_list(F.struct("start", "kind_number", span))).alias("spans"))
         .withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
     )
-    rows = docs.select(*_document_key())
+    rows = docs.select(*document_key())
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
     spans = F.coalesce(F.array_join(F.col("spans.span"), ","), F.lit(""))
     return rows.join(per_text, same, "left").select(

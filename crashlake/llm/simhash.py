@@ -1,13 +1,14 @@
 """Near-duplicate documents by SimHash, found with fuzzy keys from a Golay code.
 
 The binary Golay code puts every 23-bit word within 3 bits of exactly one of its 4096
-codewords.  Two words that differ in 2 bits are each 1 bit from a word between them, so
-they share that word's codeword if each is filed under the codewords of all words at
-most 1 bit away, which are six at most.
-
-A fingerprint is cut into three segments of 21 or 22 bits.  Of 4 differing bits at most
-2 fall into some two segments, so fingerprints that close share a pair of codewords.
-Fingerprints with a common pair are compared bit by bit.
+codewords, so words that differ in few bits mostly decode to the same one.
+
+A fingerprint is cut into three segments, and a key joins the codewords of all three.
+Between two fingerprints that are 4 bits apart lies one that is 2 bits from each.  Each
+of the two is filed under the keys of everything at most 2 bits away, so they meet.  Two
+errors leave at least one segment as it is: either both fall into one segment, or one
+each into two.  That gives about a hundred keys of 36 bits.  Fingerprints with a common
+key are compared bit by bit.
 """
 
 from __future__ import annotations
@@ -87,26 +88,41 @@ def codeword(words: np.ndarray) -> np.ndarray:
     return (words ^ errors[upper[words >> CHECK_BITS] ^ (words & ((1 << CHECK_BITS) - 1))]) >> CHECK_BITS
 
 
+def _others(near: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The different codewords of each row of ``near`` but for its own one; -1 fills up shorter rows."""
+    near = np.sort(near, axis=1)
+    repeated = np.hstack([np.zeros((len(near), 1), bool), near[:, 1:] == near[:, :-1]]) | (near == own)
+    near = -np.sort(-np.where(repeated, -1, near), axis=1)
+    return near[:, : int((near >= 0).sum(axis=1).max(initial=0))]
+
+
 def fuzzy_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All keys of an array of fingerprints, as (position in the array, key)."""
-    segments = [(prints.view(np.uint64) >> np.uint64(a)).astype(np.int64) & ((1 << n) - 1) for a, n in SEGMENTS]
-    flips = 1 << np.arange(WORD_BITS)
-    own = [codeword(s)[:, None] for s in segments]
-    near = [codeword(s[:, None] ^ flips) for s in segments]
-    rows, keys = [], []
-    for number, (i, j) in enumerate(combinations(range(3), 2)):
-        pairs = np.hstack([own[i] << 12 | own[j], near[i] << 12 | own[j], own[i] << 12 | near[j]])
-        pairs.sort(axis=1)
-        new = np.hstack([np.ones((len(pairs), 1), bool), pairs[:, 1:] != pairs[:, :-1]])
-        rows.append(np.nonzero(new)[0])
-        keys.append(pairs[new] | number << 24)
-    return np.concatenate(rows), np.concatenate(keys)
+    own, once, twice = [], [], []
+    for number, (first, bits) in enumerate(SEGMENTS):
+        segment = (prints.view(np.uint64) >> np.uint64(first)).astype(np.int64)[:, None] & ((1 << bits) - 1)
+        one = [1 << b for b in range(bits)]
+        two = [a | b for a, b in combinations(one, 2)]
+        mine = codeword(segment)
+        shifted = lambda codes: np.where(codes < 0, -1, codes << 12 * number)
+        own.append(shifted(mine))
+        once.append(shifted(_others(codeword(segment ^ np.array(one)), mine)))
+        twice.append(shifted(_others(codeword(segment ^ np.array(one + two)), mine)))
+    keys = [own[0] | own[1] | own[2]]
+    for i, j, k in ((0, 1, 2), (1, 2, 0), (2, 0, 1)):
+        keys.append(np.where(twice[i] < 0, -1, twice[i] | own[j] | own[k]))
+        a, b = once[i][:, :, None], once[j][:, None, :]
+        keys.append(np.where((a < 0) | (b < 0), -1, a | b | own[k][:, :, None]).reshape(len(prints), -1))
+    table = np.hstack(keys)
+    rows, columns = np.nonzero(table >= 0)
+    return rows, table[rows, columns]
 
 
 def _with_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows, keys = fuzzy_keys(batch["print"].to_numpy())
-        yield pd.DataFrame({"key": keys, "print": batch["print"].to_numpy()[rows], "id": batch["id"].to_numpy()[rows]})
+        prints = batch["print"].to_numpy()
+        rows, keys = fuzzy_keys(prints)
+        yield pd.DataFrame({"key": keys, "print": prints[rows]})
 
 
 def _join_trees(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -146,17 +162,16 @@ def _linker(max_bits: int):
             group = rest["group"].to_numpy()
             # The last group may go on in the next batch.
             whole = len(group) if batch.empty else int(np.searchsorted(group, group[-1])) if len(group) else 0
-            ready, rest = rest.iloc[:whole], rest.iloc[whole:]
-            a, b = link_groups(group[:whole], ready["print"].to_numpy(), max_bits)
-            ids = ready["id"].to_numpy()
-            yield pd.DataFrame({"a": ids[a], "b": ids[b]})
+            prints, rest = rest["print"].to_numpy()[:whole], rest.iloc[whole:]
+            a, b = link_groups(group[:whole], prints, max_bits)
+            yield pd.DataFrame({"a": prints[a], "b": prints[b]})
 
     return link
 
 
 def _closed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The batches, then an empty one."""
-    empty = pd.DataFrame({"group": [], "print": [], "id": []}, dtype="int64")
+    empty = pd.DataFrame({"group": [], "print": []}, dtype="int64")
     for batch in batches:
         if len(batch):
             yield batch
@@ -168,34 +183,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS)
 
     Returns doc_id, print and component_id, the smallest doc_id that links lead to.
     ``max_bits`` is 4 at most.  Null and empty texts have fingerprint 0 and are linked
-    like others.  A row without an id belongs to its fingerprint's component but links
-    no others.
+    like others.  A component whose rows all lack an id has none.
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"the keys find fingerprints up to {MAX_BITS} bits apart, not {max_bits}")
     prints = checkpointed(fingerprints(docs, shingle))
-    # Exact copies share a fingerprint, whose first document stands for all of them.
+    # Exact copies share a fingerprint, which is filed once.
     firsts = checkpointed(prints.groupBy("print").agg(F.min("doc_id").alias("id")))
-    keys = firsts.dropna().mapInPandas(_with_keys, "key long, print long, id long")
-    members = F.count("*").over(Window.partitionBy("key"))
-    own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
+    keys = firsts.select("print").mapInPandas(_with_keys, "key long, print long")
+    own = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int").alias("own")
     met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     grouped = (
-        keys.withColumn("members", members)
+        keys.withColumn("members", F.count("*").over(Window.partitionBy("key")))
         .where("members > 1")
         .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
-        .select("key", "print", "id", own.alias("own"), met)
-        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "print", "id")
-    )
-    edges = (
-        grouped.repartition("group")
-        .sortWithinPartitions("group")
-        .mapInPandas(_linker(max_bits), "a long, b long")
+        .select("key", "print", own, met)
+        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "print")
     )
+    edges = grouped.repartition("group").sortWithinPartitions("group").mapInPandas(_linker(max_bits), "a long, b long")
     roots = connected_components(edges)
-    classes = firsts.join(roots, firsts["id"] == roots["node"], "left").select(
-        F.col("print").alias("class_print"), F.coalesce("root", "id").alias("component_id")
-    )
+    rooted = firsts.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
+    smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    classes = rooted.join(smallest, "root").select(F.col("print").alias("class_print"), "component_id")
     return prints.join(classes, F.col("print") == F.col("class_print")).select("doc_id", "print", "component_id")
 
 

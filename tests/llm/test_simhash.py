@@ -47,7 +47,7 @@ def test_close_fingerprints_share_a_key():
             b ^= 1 << bit
         rows, keys = fuzzy_keys(np.array([a, b], np.uint64).view(np.int64))
         assert set(keys[rows == 0]) & set(keys[rows == 1])
-        assert len(keys[rows == 0]) <= 33
+        assert len(set(keys[rows == 0])) == len(keys[rows == 0]) < 300
 
 
 def test_groups_are_linked_like_all_pairs():

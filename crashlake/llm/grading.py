@@ -90,7 +90,7 @@ def train(docs: DataFrame, ratings: DataFrame, column: str, most: int = MAX_RATE
     """Fit a model on the grades in ``column`` of ``ratings``; hashed features of ``most`` rows come to the driver."""
     found = F.pandas_udf(_features, "buckets array<int>, values array<double>")
     sample = labelled_sample(docs, ratings, column, most).select("label", found("text").alias("f"))
-    return fit(sample.select("label", "f.*").toPandas())
+    return fit(sample.select("label", "f.*").toArrow().to_pandas())
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, least: int) -> DataFrame:

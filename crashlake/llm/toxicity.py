@@ -99,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Toxic
     """Fit a model on ``labels`` (doc_id, toxic) of ``docs``; only hashed words come to the driver, ``most`` rows of them."""
     examples = F.pandas_udf(_examples, "buckets array<int>, other array<int>")
     sample = labelled_sample(docs, labels, "toxic", most).select("label", examples("text").alias("e"))
-    return fit(sample.select("label", "e.*").toPandas())
+    return fit(sample.select("label", "e.*").toArrow().to_pandas())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -183,7 +183,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("lang", "key"), F.lit(blocks))
     score = F.lit(0.0)
     for i in range(blocks):
-        score += _scorer(model.where(block == i).toPandas())("lang", "text")
+        score += _scorer(model.where(block == i).toArrow().to_pandas())("lang", "text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = F.pandas_udf(text_counts, ", ".join(f"{name} long" for name in COUNTS))("text")
     surprise = F.try_divide(-F.col("logp"), F.col("chars")).alias("surprise")

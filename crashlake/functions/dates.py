@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from crashlake.functions.labels import strip_unicode_space
 
 # M/d/yyyy h:mm:ss AM|PM, zero padding optional on month, day and hour.
-_US_FORM = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$"
+_US_FORM = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:[0-5]\d [AP]M$"
 # yyyy-MM-dd HH:mm:ss
-_ISO_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_ISO_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 
 
 def parse_crash_timestamp(c: Column) -> Column:

@@ -17,5 +17,5 @@ def oneway_flag(c: Column) -> Column:
 
 
 def coerce_flag(c: Column) -> Column:
-    """Read a flag as a number; null or non-numeric values become 0; result is an int."""
-    return F.coalesce(c.try_cast("string").try_cast("double"), F.lit(0.0)).try_cast("int")
+    """Read a flag as an int; null, text that is no number, and numbers beyond an int become 0."""
+    return F.coalesce(c.try_cast("string").try_cast("double").try_cast("int"), F.lit(0))

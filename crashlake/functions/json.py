@@ -9,3 +9,14 @@ from pyspark.sql import functions as F
 def row_to_json(*cols: str) -> Column:
     """One flat JSON object per row, null values written as explicit nulls."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+
+
+def parse_whole_json(c: Column) -> Column:
+    """The text as a variant, or null when it is not exactly one JSON value.
+
+    The parser stops after the first value.  Inside brackets and as a member of an
+    object, text after that value is an error in at least one of the two.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(c))

@@ -15,10 +15,13 @@ def maxspeed_kmh(c: Column) -> Column:
     The product is computed in decimal and rounded half up to one decimal, so
     50 mph is exactly 80.5.  No digits, or null, gives null.
     """
-    digits = F.regexp_substr(c, F.lit("[0-9]+")).try_cast("decimal(20,0)")
+    found = F.regexp_substr(c, F.lit("[0-9]+"))
+    digits, long_digits = found.try_cast("decimal(20,0)"), found.try_cast("double")
     mph = F.lower(c).contains("mph")
     converted = F.round(digits * F.lit(MPH_TO_KMH).cast("decimal(4,3)"), 1).cast("double")
-    return F.when(mph, converted).otherwise(digits.cast("double"))
+    # More than 20 digits exceed the decimal type.
+    converted = F.coalesce(converted, long_digits * float(MPH_TO_KMH))
+    return F.when(mph, converted).otherwise(long_digits)
 
 
 def maxspeed_token(c: Column) -> Column:

@@ -224,10 +224,10 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
         d = tables[dim]
         parts.append(_pk_violations(d, "id").select(F.lit(f"{dim}.pk").alias("rule"), "violations"))
         nk = NATURAL_KEYS[dim]
-        ids_per_key = d.groupBy(*nk).agg(F.count_distinct("id").alias("ids"), F.count(F.lit(1)).alias("rows"))
+        ids_per_key = d.groupBy(*nk).agg(F.count_distinct("id").alias("ids"))
         parts.append(
             ids_per_key.agg(
-                F.count(F.when(F.col("rows") > 1, F.lit(1))).cast("bigint").alias("violations")
+                F.count(F.when(F.col("ids") > 1, F.lit(1))).cast("bigint").alias("violations")
             ).select(F.lit(f"{dim}.natural_key").alias("rule"), "violations")
         )
     fact = tables["fact_accidents"]

@@ -10,7 +10,7 @@ from crashlake.plans.incremental import IncrementalStar
 from crashlake.plans.merge import merged_rows
 from crashlake.plans.star import refresh_star
 from crashlake.session import work_dir
-from crashlake.sources.tables import read_table
+from crashlake.sources.tables import read_table, stream_path
 from crashlake.streaming.clean_stream import start_clean_stream
 from crashlake.streaming.ingest import MessageIngest, file_source
 from crashlake.streaming.live import PREVIEW_SIZE, latest_by_offset, message_count, panels
@@ -19,12 +19,14 @@ from crashlake.streaming.messages import decode_messages, encode_messages, good_
 _INGESTS: dict[tuple[str, str], MessageIngest] = {}
 
 
-def publish(messages: DataFrame, target: str, kafka_servers: str | None = None, topic: str = "traffic_accidents") -> None:
+def publish(messages: DataFrame, target: str, kafka_servers: str | None = None, topic: str | None = None) -> None:
     """Send messages unkeyed with acks=all to Kafka, or land them as JSON lines under ``target``.
 
     Any failed send fails the write, and so the run.
     """
     if kafka_servers:
+        if not topic:
+            raise ValueError("publishing to Kafka needs a topic")
         (
             messages.select(F.col("value"))
             .write.format("kafka")
@@ -43,7 +45,7 @@ def ingested(spark: SparkSession, base_dir: str) -> MessageIngest:
     ing = _INGESTS.get(key)
     if ing is None:
         ing = MessageIngest(spark, work_dir(spark, "topic"))
-        ing.run(file_source(spark, base_dir, "crash_messages.parquet"))
+        ing.run(file_source(spark, stream_path(base_dir, "crash_messages")))
         _INGESTS[key] = ing
     return ing
 
@@ -80,9 +82,8 @@ def run_stream_clean_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
     static = read_table(spark, base_dir, "crash_reports")
     source = (
         spark.readStream.schema(static.schema)
-        .option("pathGlobFilter", "crash_reports.parquet")
         .option("maxFilesPerTrigger", "1")
-        .parquet(base_dir)
+        .parquet(stream_path(base_dir, "crash_reports"))
     )
     root = work_dir(spark, "clean-stream")
     query = start_clean_stream(spark, source, roads, n, f"{root}/out", f"{root}/checkpoint")
@@ -103,7 +104,7 @@ def run_stream_star_append(spark: SparkSession, base_dir: str) -> DataFrame:
         for table, n in star.apply(spark.read.parquet(landed)).items():
             added.append((batch_id, table, n))
 
-    source = file_source(spark, base_dir, "crash_messages.parquet")
+    source = file_source(spark, stream_path(base_dir, "crash_messages"))
     query = (
         source.writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{root}/checkpoint")

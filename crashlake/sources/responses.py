@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlake.functions.json import parse_whole_json
+
 # The part of an answer the jobs use: the ordered list of returned elements.
 ANSWER_SCHEMA = T.StructType(
     [
@@ -33,7 +35,7 @@ def parse_answers(responses: DataFrame, body_col: str = "body") -> DataFrame:
     element or it has no tags.  Escaped and raw UTF-8 text decode alike.
     """
     body = F.col(body_col)
-    variant = F.try_parse_json(body)
+    variant = parse_whole_json(body)
     is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
     answer = F.from_json(body, ANSWER_SCHEMA, {"mode": "PERMISSIVE"})
     elements = F.when(is_object, answer.getField("elements"))

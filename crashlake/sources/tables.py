@@ -9,6 +9,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """The table's path for a stream: as a plain path a stream takes a folder only, as a pattern a single file too."""
+    return f"{base_dir.rstrip('/')}/{name}.{{parquet}}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A source table stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -22,7 +22,7 @@ MESSAGE_SOURCE_SCHEMA = "msg_offset bigint, topic_partition int, broker_ts times
 def file_source(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed topic files in ``folder`` (Parquet: msg_offset, topic_partition, broker_ts, value) as a stream."""
+    """Landed topic files in ``folder``, or one such file (Parquet: msg_offset, topic_partition, broker_ts, value) as a stream."""
     reader = spark.readStream.schema(MESSAGE_SOURCE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlake.functions.json import row_to_json
+from crashlake.functions.json import parse_whole_json, row_to_json
 from crashlake.schemas import MERGED_COLUMNS, MESSAGE_FIELDS
 
 # Expected JSON kind per known field: text, number, or integral number in range.
@@ -48,7 +48,7 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     text = F.when(F.expr(f"is_valid_utf8(`{value_col}`)"), F.col(value_col).cast("string"))
     staged = (
         messages.withColumn("_text", text)
-        .withColumn("_v", F.expr("try_parse_json(_text)"))
+        .withColumn("_v", parse_whole_json(F.col("_text")))
         .withColumn("_m", F.expr("try_variant_get(_v, '$', 'map<string,variant>')"))
         .withColumn("_bad", F.expr(f"get({bad_fields}, 0).key"))
     )

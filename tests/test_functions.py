@@ -108,3 +108,20 @@ def test_fold_name(spark, raw, folded):
     assert got == folded
     if folded is not None:
         assert fold_text(folded) == folded
+
+
+def test_numbers_and_times_at_their_limits(spark):
+    from crashlake.functions.dates import parse_crash_timestamp
+    from crashlake.functions.flags import coerce_flag
+    from crashlake.functions.json import parse_whole_json
+    from crashlake.functions.speed import maxspeed_kmh
+
+    def values(function, *texts):
+        frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, c string")
+        return [r[0] for r in frame.orderBy("i").select(function(F.col("c"))).collect()]
+
+    assert values(maxspeed_kmh, "1" + "0" * 21, "1" + "0" * 21 + " mph", "50 mph") == [1e21, 1.609e21, 80.5]
+    assert values(coerce_flag, "NaN", "1e20", "1", None, "yes") == [0, 0, 1, 0, 0]
+    assert values(lambda c: parse_crash_timestamp(c).isNull(), "2020-01-02 03:04:60", "1/2/2020 3:04:59 PM") == [True, False]
+    junk = ['{"a":1} junk', '{"a":1}{}', '{"a":1}],[', '{"a":1},"x":2', '{"a":1', ' {"a":[1]} ', "7"]
+    assert values(lambda c: parse_whole_json(c).isNotNull(), *junk) == [False] * 5 + [True] * 2

@@ -128,3 +128,13 @@ def test_stream_clean_equals_batch_clean_after_restart(spark, sf0001):
     batch = clean_accidents(crashes, roads, n).select(*CLEAN_STREAM_COLUMNS)
     assert streamed.count() == crashes.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_a_topic_table_is_read_as_one_file_and_as_a_folder(spark, sf0001, tmp_path):
+    from crashlake.plans.live import run_ingest_message_stream
+    from crashlake.sources.tables import read_table
+
+    messages = read_table(spark, sf0001, "crash_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "crash_messages.parquet"))
+    from_file, from_folder = (run_ingest_message_stream(spark, p) for p in (sf0001, str(tmp_path)))
+    assert from_file.count() == from_folder.count() > 0

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlake.session import checkpointed
 from crashlake.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,10 +70,12 @@ def _segments(schedule: Schedule) -> list[tuple[float, float, float, float]]:
     return out
 
 
-def mix_sources(docs: DataFrame, schedule_of: Callable[[int], Schedule] = rising_and_falling) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, schedule_of: Callable[[int], Schedule] = rising_and_falling, keep: Sequence[str] = ("*",)
+) -> DataFrame:
     """Plan the mix of ``docs`` (doc_id, text, source; any others), one row for each row.
 
-    Returns ``row`` (all columns of the document), ``size`` (its words; a null text has
+    Returns ``row`` (the document's columns named in ``keep``, doc_id among them), ``size`` (its words; a null text has
     none), ``source_size``, ``target`` and ``taken``: the words read of the source, the
     target for it, and of this document.  ``moments`` lists when each reading begins.
     The last reading of a source ends with its target, inside a document where need be.
@@ -81,12 +84,12 @@ def mix_sources(docs: DataFrame, schedule_of: Callable[[int], Schedule] = rising
     """
     spark = docs.sparkSession
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*keep).alias("row"),
         F.col("source").alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit("mix"), "doc_id").alias("draw"),
     ).withColumn("piece", F.pmod("draw", F.lit(PIECES)).cast("int"))
-    pieces = rows.groupBy("source", "piece").agg(F.sum("size").alias("words"))
+    pieces = checkpointed(rows.groupBy("source", "piece").agg(F.sum("size").alias("words")))
     totals = {r[0]: r[1] for r in pieces.groupBy("source").agg(F.sum("words")).collect()}
     names = sorted(n for n in totals if n is not None) + [None] * (None in totals)
     schedules = [schedule_of(i) for i in range(len(names))]
@@ -140,9 +143,8 @@ def training_order(docs: DataFrame, schedule_of: Callable[[int], Schedule] = ris
 
 def run_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, sorted by when it is first read; unread ones come last."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    thin = mix_sources(docs)
+    plan = mix_sources(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     first = F.try_element_at("moments", F.lit(1)).alias("moment")
-    return thin.select("row.doc_id", "size", "source_size", "target", "taken", first).orderBy(
+    return plan.select("row.doc_id", "size", "source_size", "target", "taken", first).orderBy(
         F.col("moment").asc_nulls_last(), "doc_id"
     )

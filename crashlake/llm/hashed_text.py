@@ -23,14 +23,14 @@ class Vectors:
 
     def __init__(self, rows: Iterable[tuple[np.ndarray, np.ndarray]]):
         rows = list(rows)
-        self.row = np.repeat(np.arange(len(rows)), [len(b) for b, _ in rows])
-        self.bucket = np.concatenate([np.asarray(b, np.int64) for b, _ in rows] or [np.zeros(0, np.int64)])
-        self.value = np.concatenate([np.asarray(v, np.float64) for _, v in rows] or [np.zeros(0)])
+        self.row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(b) for b, _ in rows])
+        self.bucket = np.concatenate([np.asarray(b, np.int32) for b, _ in rows] or [np.zeros(0, np.int32)])
+        self.value = np.concatenate([np.asarray(v, np.float32) for _, v in rows] or [np.zeros(0, np.float32)])
         self.count = len(rows)
 
     def scale(self, factors: np.ndarray) -> None:
         """Multiply every value by its bucket's factor and forget those that become 0."""
-        value = self.value * factors[self.bucket]
+        value = self.value * factors.astype(np.float32)[self.bucket]
         left = value != 0
         self.row, self.bucket, self.value = self.row[left], self.bucket[left], value[left]
 

@@ -56,7 +56,8 @@ def swapped(words: set[str], groups: tuple[tuple[str, ...], ...] = GROUPS) -> se
 
 def _examples(texts: pd.Series) -> pd.DataFrame:
     words = [words_of(t) for t in texts]
-    return pd.DataFrame({"buckets": [buckets_of(w) for w in words], "other": [buckets_of(swapped(w)) for w in words]})
+    others = [buckets_of(other) if (other := swapped(w)) != w else None for w in words]
+    return pd.DataFrame({"buckets": [buckets_of(w) for w in words], "other": pd.Series(others, dtype=object)})
 
 
 class ToxicityModel:
@@ -70,12 +71,13 @@ class ToxicityModel:
 
 
 def fit(examples: pd.DataFrame, fairness: float = FAIRNESS) -> ToxicityModel:
-    """Fit ``examples`` (label 0 or 1, buckets, other: the buckets after the swap)."""
+    """Fit ``examples`` (label 0 or 1, buckets, other: the buckets after the swap, null if it changes nothing)."""
     label = examples["label"].to_numpy(np.float64)
     if not len(label):
         return ToxicityModel(np.zeros(BUCKETS), UNKNOWN)
-    ones = lambda column: Vectors((b, np.ones(len(b))) for b in column)
-    texts, others = ones(examples["buckets"]), ones(examples["other"])
+    ones = lambda column: Vectors((b, np.ones(len(b), np.float32)) for b in column)
+    changed = examples["other"].notna().to_numpy()
+    texts, others = ones(examples["buckets"]), ones(o if c else [] for o, c in zip(examples["other"], changed))
     # Each word starts from the ratio of its shares in the two classes, less its standard error.
     toxic, clean = texts.back(label) + 0.5, texts.back(1 - label) + 0.5
     ratio = np.log(toxic / (label.sum() + 1)) - np.log(clean / ((1 - label).sum() + 1))
@@ -83,7 +85,6 @@ def fit(examples: pd.DataFrame, fairness: float = FAIRNESS) -> ToxicityModel:
     scale = np.sign(ratio) * certain * (toxic + clean - 1 >= LEAST_TEXTS)
     for vectors in (texts, others):
         vectors.scale(scale)
-    changed = np.array([list(a) != list(b) for a, b in zip(examples["buckets"], examples["other"])])
 
     def gradient(x: np.ndarray) -> np.ndarray:
         score = texts.dot(x[:-1])

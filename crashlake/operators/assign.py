@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.functions.hashing import seeded_hash
-from crashlake.operators.joins import DEFAULT_BROADCAST_ROWS
+from crashlake.operators.joins import broadcast_within
 from crashlake.operators.numbering import dense_ids
 
 
@@ -34,19 +34,15 @@ def assign_roads(
     n_roads: int,
     key: str = "row_id",
     seed: int = 42,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add road_index (hash of '<seed>:<key>' mod n) and road_name from the numbered road list.
 
     The index depends only on the key, so the result is the same for any
-    partitioning or row order.  The road list is broadcast when ``n_roads`` is
-    within ``broadcast_rows``; otherwise the join shuffles on the index, which is
-    uniform by construction, so no partition is hot.
+    partitioning or row order.  A small road list is broadcast; otherwise the join
+    shuffles on the index, which is uniform by construction, so no partition is hot.
     """
     if n_roads <= 0:
         raise EmptyRoadListError("the road list is empty: no road name to assign")
     lookup = roads.select(F.col("position").alias("road_index"), "road_name")
-    if n_roads <= broadcast_rows:
-        lookup = F.broadcast(lookup)
     indexed = rows.withColumn("road_index", F.pmod(seeded_hash(F.col(key), seed), F.lit(n_roads)))
-    return indexed.join(lookup, "road_index", "inner")
+    return indexed.join(broadcast_within(lookup), "road_index", "inner")

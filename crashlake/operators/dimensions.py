@@ -2,21 +2,22 @@
 
 Dimensions are deduplicated with partial hash aggregates (one row per member
 and task before any shuffle), numbered by the lowest row_id at which a member
-first appears, and joined back to the facts null-safely.  Dimension sides are
-broadcast only when their counted size is within the limit.
+first appears, and joined back to the facts null-safely.  Members are stored before
+they are numbered, since numbering reads them several times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.functions.dates import hour_timestamp
-from crashlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from crashlake.operators.numbering import dense_ids
 from crashlake.schemas import LABEL_DIMENSIONS, ROAD_TUPLE, TIME_TUPLE
+from crashlake.session import written
 
 # dim_road column names for the merged-row road tuple.
 DIM_ROAD_NAMES = {
@@ -42,22 +43,24 @@ def crash_hour_ts(df: DataFrame) -> Column:
 
 
 def split_accepted(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected): rows with a valid calendar hour, and the others with a reason."""
+    """(accepted, rejected): rows with an id and a valid calendar hour, and the others with a reason."""
     ts = crash_hour_ts(merged)
     with_ts = merged.withColumn("crash_date", ts)
-    accepted = with_ts.where(F.col("crash_date").isNotNull())
+    valid = F.col("crash_date").isNotNull() & F.col("row_id").isNotNull()
+    accepted = with_ts.where(valid)
     parts_missing = (
         F.col("crash_year").isNull()
         | F.col("crash_month_num").isNull()
         | F.col("crash_day").isNull()
     )
     reason = (
-        F.when(parts_missing, F.lit("crash date missing or unparsable"))
+        F.when(F.col("row_id").isNull(), F.lit("row id missing"))
+        .when(parts_missing, F.lit("crash date missing or unparsable"))
         .when(F.col("crash_hour").isNull(), F.lit("crash hour missing"))
         .when(~F.col("crash_hour").between(0, 23), F.lit("crash hour outside 0-23"))
         .otherwise(F.lit("date does not exist"))
     )
-    rejected = with_ts.where(F.col("crash_date").isNull()).select(
+    rejected = with_ts.where(~valid).select(
         "row_id", reason.alias("reason"), "crash_hour", "crash_year", "crash_month_num", "crash_day"
     )
     return accepted, rejected
@@ -74,17 +77,15 @@ def label_members(accepted: DataFrame) -> DataFrame:
 
 def label_dimensions(accepted: DataFrame) -> DataFrame:
     """(dimension, id, label): ids from 1 per dimension in order of first appearance."""
-    members = label_members(accepted)
+    members = written(label_members(accepted), "label-members")
     numbered = dense_ids(members, "first_row_id", "id", start=1, partition_cols=["dimension"])
     return numbered.select("dimension", "id", "label")
 
 
-def dim_road(accepted: DataFrame) -> DataFrame:
-    """Distinct road tuples (nulls equal, nothing filled in), numbered by first row_id."""
-    members = accepted.groupBy(*ROAD_TUPLE).agg(F.min("row_id").alias("first_row_id"))
-    numbered = dense_ids(members, "first_row_id", "id", start=1)
-    return numbered.select(
-        "id",
+def road_members(accepted: DataFrame) -> DataFrame:
+    """Distinct road tuples (nulls equal, nothing filled in) with their first row_id."""
+    return accepted.groupBy(*ROAD_TUPLE).agg(F.min("row_id").alias("first_row_id")).select(
+        "first_row_id",
         F.col("road_name"),
         F.col("highway").alias("highway_type"),
         F.col("surface"),
@@ -94,11 +95,23 @@ def dim_road(accepted: DataFrame) -> DataFrame:
     )
 
 
+def time_members(accepted: DataFrame) -> DataFrame:
+    """Distinct calendar hours that occur (no calendar fill) with their first row_id."""
+    return accepted.groupBy(*TIME_TUPLE).agg(F.min("row_id").alias("first_row_id")).select(
+        "first_row_id", *[F.col(src).alias(dst) for src, dst in DIM_TIME_NAMES.items()]
+    )
+
+
+def dim_road(accepted: DataFrame) -> DataFrame:
+    """The road dimension: road tuples numbered by first row_id."""
+    members = written(road_members(accepted), "road-members")
+    return dense_ids(members, "first_row_id", "id").select("id", *DIM_ROAD_NAMES.values())
+
+
 def dim_time(accepted: DataFrame) -> DataFrame:
-    """Distinct calendar hours that occur (no calendar fill), numbered by first row_id."""
-    members = accepted.groupBy(*TIME_TUPLE).agg(F.min("row_id").alias("first_row_id"))
-    numbered = dense_ids(members, "first_row_id", "id", start=1)
-    return numbered.select("id", *[F.col(src).alias(dst) for src, dst in DIM_TIME_NAMES.items()])
+    """The time dimension: calendar hours numbered by first row_id."""
+    members = written(time_members(accepted), "time-members")
+    return dense_ids(members, "first_row_id", "id").select("id", *DIM_TIME_NAMES.values())
 
 
 def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
@@ -109,42 +122,23 @@ def _null_safe(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str
     return cond
 
 
-def _maybe_broadcast(df: DataFrame, rows: int | None, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows is not None and rows <= limit else df
-
-
-def fact_accidents(
-    accepted: DataFrame,
-    labels: DataFrame,
-    roads: DataFrame,
-    times: DataFrame,
-    sizes: dict[str, int] | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def fact_accidents(accepted: DataFrame, labels: DataFrame, roads: DataFrame, times: DataFrame) -> DataFrame:
     """Resolve the seven keys of every accepted row; id_fact is row_id.
 
-    ``sizes`` holds the row counts of the label, road and time dimensions; a
-    dimension is broadcast only when its count is known and within the limit.
-    With all dimensions broadcast the fact is a single map-only stage.
+    Pass dimensions as stored tables: Spark then knows their size and broadcasts the small ones.
     """
-    sizes = sizes or {}
     fact = accepted
-    label_side = _maybe_broadcast(labels, sizes.get("labels"), broadcast_rows)
     for dim, (src, key) in LABEL_DIMENSIONS.items():
-        d = label_side.where(F.col("dimension") == dim).select(F.col("label").alias(f"_{key}_label"), F.col("id").alias(key))
+        d = labels.where(F.col("dimension") == dim).select(F.col("label").alias(f"_{key}_label"), F.col("id").alias(key))
         fact = fact.join(d, fact[src] == d[f"_{key}_label"], "inner").drop(f"_{key}_label")
-    road_side = _maybe_broadcast(
-        roads.select(
-            F.col("id").alias("road_id"),
-            F.col("road_name").alias("_r_name"),
-            F.col("highway_type").alias("_r_highway"),
-            F.col("surface").alias("_r_surface"),
-            F.col("maxspeed_kmh").alias("_r_speed"),
-            F.col("lit").cast("int").alias("_r_lit"),
-            F.col("oneway").cast("int").alias("_r_oneway"),
-        ),
-        sizes.get("dim_road"),
-        broadcast_rows,
+    road_side = roads.select(
+        F.col("id").alias("road_id"),
+        F.col("road_name").alias("_r_name"),
+        F.col("highway_type").alias("_r_highway"),
+        F.col("surface").alias("_r_surface"),
+        F.col("maxspeed_kmh").alias("_r_speed"),
+        F.col("lit").cast("int").alias("_r_lit"),
+        F.col("oneway").cast("int").alias("_r_oneway"),
     )
     fact = fact.join(
         road_side,
@@ -162,14 +156,7 @@ def fact_accidents(
         ),
         "inner",
     )
-    time_side = _maybe_broadcast(
-        times.select(
-            F.col("id").alias("time_id"),
-            *[F.col(dst).alias(f"_t_{dst}") for dst in DIM_TIME_NAMES.values()],
-        ),
-        sizes.get("dim_time"),
-        broadcast_rows,
-    )
+    time_side = times.select(F.col("id").alias("time_id"), *[F.col(c).alias(f"_t_{c}") for c in DIM_TIME_NAMES.values()])
     fact = fact.join(
         time_side,
         _null_safe(fact, time_side, [(src, f"_t_{dst}") for src, dst in DIM_TIME_NAMES.items()]),
@@ -232,18 +219,22 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
         )
     fact = tables["fact_accidents"]
     parts.append(_pk_violations(fact, "id_fact").select(F.lit("fact_accidents.pk").alias("rule"), "violations"))
-    for key, dim in FACT_KEYS.items():
-        ids = tables[dim].select(F.col("id").alias(key)).distinct()
-        orphans = fact.select(key).join(ids, key, "left_anti")
-        parts.append(
-            orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
-                F.lit(f"fact_accidents.{key}").alias("rule"), "violations"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One pass over the fact counts its rows per key value; only those few values meet the dimensions.
+    pairs = ", ".join(f"'{key}', {key}" for key in FACT_KEYS)
+    used = (
+        fact.selectExpr(f"stack({len(FACT_KEYS)}, {pairs}) as (key, id)")
+        .groupBy("key", "id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    members = reduce(
+        DataFrame.unionByName, [tables[dim].select(F.lit(key).alias("key"), "id") for key, dim in FACT_KEYS.items()]
+    )
+    orphans = used.join(members, ["key", "id"], "left_anti").agg(
+        *[F.coalesce(F.sum(F.when(F.col("key") == key, F.col("n"))), F.lit(0)).alias(key) for key in FACT_KEYS]
+    )
+    rules = ", ".join(f"'fact_accidents.{key}', {key}" for key in FACT_KEYS)
+    parts.append(orphans.selectExpr(f"stack({len(FACT_KEYS)}, {rules}) as (rule, violations)"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def new_members(candidates: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,11 +3,12 @@
 Spark has no spatial index, and a pure distance predicate plans as a nested
 loop.  Instead every way is cut into segments, long segments into short pieces,
 and each piece is exploded to the grid cells its bounding box covers once padded
-by the radius (the longitude padding widened by 1/cos(latitude)).  Points fall
-into exactly one cell, so an equi-join on the cell finds every candidate pair
-once; the exact flat point-to-segment distance then filters them.
+by the radius.  Points fall into exactly one cell, so an equi-join on the cell
+finds every candidate pair once; the exact flat point-to-segment distance then
+filters them.  Cells widen in longitude towards the poles, where a metre spans more
+degrees, so any latitude works.
 
-The segment side is broadcast only when its exploded row count is proven small;
+The segment side is broadcast only when its exploded size is proven small;
 otherwise both sides shuffle on the cell and AQE splits hot cells.
 """
 
@@ -16,15 +17,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from crashlake.operators.joins import BROADCAST_BYTES, broadcast_within
 
 # Metres per degree of latitude in the flat projection.
 METRES_PER_DEGREE = 111195.0
 # Pieces are at most this many grid cells long, so a long segment does not
 # cover a large box of cells it never comes near.
 _PIECE_CELLS = 4
-# Latitudes beyond this are rejected (the projection degenerates near the poles).
-_MAX_ABS_LAT = 85.0
+# From this latitude on, one cell spans all longitudes.
+_POLAR_LAT = 89.9
+
+
+def _finite(v: Column) -> Column:
+    """True for a coordinate that is neither null nor NaN nor infinite (NaN sorts above every number)."""
+    return F.abs(v) < F.lit(float("inf"))
 
 
 def way_pieces(ways: DataFrame, cell_deg: float, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -43,9 +49,7 @@ def way_pieces(ways: DataFrame, cell_deg: float, carry: tuple[str, ...] = ()) ->
             )
         ).alias("s"),
     ).select("way_id", *carry, "s.*")
-    seg = seg.where(
-        F.col("lat1").isNotNull() & F.col("lon1").isNotNull() & F.col("lat2").isNotNull() & F.col("lon2").isNotNull()
-    )
+    seg = seg.where(_finite(F.col("lat1")) & _finite(F.col("lon1")) & _finite(F.col("lat2")) & _finite(F.col("lon2")))
     span = F.greatest(F.abs(F.col("lat2") - F.col("lat1")), F.abs(F.col("lon2") - F.col("lon1")))
     n_pieces = F.greatest(F.lit(1), F.ceil(span / F.lit(_PIECE_CELLS * cell_deg)).cast("int"))
     seg = seg.withColumn("_k", n_pieces).withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
@@ -67,22 +71,25 @@ def _cell(v: Column, cell_deg: float) -> Column:
     return F.floor(v / F.lit(cell_deg)).cast("bigint")
 
 
+def _lon_cell(lon: Column, cell_lat: Column, cell_deg: float) -> Column:
+    """Longitude cell within the row of cells ``cell_lat``; as wide as ``cell_deg`` of latitude at least."""
+    edge = F.greatest(F.abs(cell_lat), F.abs(cell_lat + 1)) * F.lit(cell_deg)
+    width = F.lit(cell_deg) / F.cos(F.radians(edge))
+    return F.when(edge < F.lit(_POLAR_LAT), F.floor(lon / width).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+
+
 def piece_cells(pieces: DataFrame, radius_m: float, cell_deg: float) -> DataFrame:
     """Explode each piece to every grid cell within ``radius_m`` of its bounding box."""
-    pad_lat = radius_m / METRES_PER_DEGREE * 1.000001
-    max_abs_lat = F.least(
-        F.lit(_MAX_ABS_LAT), F.greatest(F.abs(F.col("lat1")), F.abs(F.col("lat2"))) + F.lit(pad_lat)
-    )
-    pad_lon = F.lit(pad_lat) / F.cos(F.radians(max_abs_lat))
-    lat_lo = _cell(F.least("lat1", "lat2") - F.lit(pad_lat), cell_deg)
-    lat_hi = _cell(F.greatest("lat1", "lat2") + F.lit(pad_lat), cell_deg)
-    lon_lo = _cell(F.least("lon1", "lon2") - pad_lon, cell_deg)
-    lon_hi = _cell(F.greatest("lon1", "lon2") + pad_lon, cell_deg)
-    return (
-        pieces.where(F.greatest(F.abs("lat1"), F.abs("lat2")) <= F.lit(_MAX_ABS_LAT))
-        .withColumn("cell_lat", F.explode(F.sequence(lat_lo, lat_hi)))
-        .withColumn("cell_lon", F.explode(F.sequence(lon_lo, lon_hi)))
-    )
+    pad = F.lit(radius_m / METRES_PER_DEGREE * 1.000001)
+    lat_lo = _cell(F.least("lat1", "lat2") - pad, cell_deg)
+    lat_hi = _cell(F.greatest("lat1", "lat2") + pad, cell_deg)
+    rows = pieces.withColumn("cell_lat", F.explode(F.sequence(lat_lo, lat_hi)))
+    row = F.col("cell_lat")
+    edge = F.least(F.greatest(F.abs(row), F.abs(row + 1)) * F.lit(cell_deg), F.lit(_POLAR_LAT))
+    pad_lon = pad / F.cos(F.radians(edge))
+    lon_lo = _lon_cell(F.least("lon1", "lon2") - pad_lon, row, cell_deg)
+    lon_hi = _lon_cell(F.greatest("lon1", "lon2") + pad_lon, row, cell_deg)
+    return rows.withColumn("cell_lon", F.explode(F.sequence(lon_lo, lon_hi)))
 
 
 def point_segment_distance(
@@ -109,7 +116,7 @@ def radius_pairs(
     radius_m: float,
     lat_col: str = "latitude",
     lon_col: str = "longitude",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """(key, way_id, *carry, distance_m) for every point and piece within ``radius_m``.
@@ -122,14 +129,12 @@ def radius_pairs(
     """
     cell_deg = radius_m / METRES_PER_DEGREE
     cells = piece_cells(way_pieces(ways, cell_deg, tuple(carry)), radius_m, cell_deg)
-    cells = broadcast_if_small(cells, broadcast_rows)
+    cells = broadcast_within(cells, broadcast_bytes)
     located = points.select(
         F.col(key), F.col(lat_col).alias("_plat"), F.col(lon_col).alias("_plon")
-    ).where(
-        F.col("_plat").isNotNull() & F.col("_plon").isNotNull() & (F.abs(F.col("_plat")) <= F.lit(_MAX_ABS_LAT))
-    )
+    ).where(_finite(F.col("_plat")) & _finite(F.col("_plon")))
     located = located.withColumn("cell_lat", _cell(F.col("_plat"), cell_deg)).withColumn(
-        "cell_lon", _cell(F.col("_plon"), cell_deg)
+        "cell_lon", _lon_cell(F.col("_plon"), F.col("cell_lat"), cell_deg)
     )
     joined = located.join(cells, ["cell_lat", "cell_lon"])
     dist = point_segment_distance(

@@ -1,33 +1,24 @@
-"""Joins whose broadcast side is proven small by a row count."""
+"""Joins whose broadcast side is proven small by its measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows above which a side is never broadcast; beyond it the join shuffles and
+# Bytes above which a side is never broadcast; beyond it the join shuffles and
 # AQE splits skewed partitions.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is at most ``max_rows``.
+def broadcast_within(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` (numbers and text) for broadcast when its rows fit in ``max_bytes``, else for a sort-merge join.
 
-    ``known_rows`` skips the count when the caller already knows it.
+    For sides whose size Spark misjudges, such as exploded arrays; it knows the size of stored tables.
     """
-    rows = known_rows if known_rows is not None else df.count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer partitions than cores.
-
-    Large inputs arrive as many files and are left alone; a single large file
-    (one row group) would otherwise run CPU-heavy row work in one task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    row_bytes = F.lit(8 * len(df.columns) + 8)
+    for name in texts:
+        row_bytes = row_bytes + F.coalesce(F.octet_length(name), F.lit(0))
+    total = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df.hint("merge")

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from crashlake.functions.dates import hour_timestamp, parse_crash_timestamp
 from crashlake.functions.labels import normalize_label
 from crashlake.operators.assign import assign_roads, road_list
-from crashlake.operators.joins import spread_if_narrow
 from crashlake.operators.columns import column_presence, project_columns, require_columns
 from crashlake.schemas import LABEL_COLUMNS, REQUIRED_CRASH_COLUMNS
-from crashlake.session import checkpointed
-from crashlake.sources.tables import read_table
+from crashlake.session import checkpointed, output_dir
+from crashlake.sources.tables import read_table, save_table
 from crashlake.plans.reference_sql import CRASH_PARTS_CTE, crash_ts_sql, hour_ts_sql, label_sql
 
 
@@ -44,7 +43,7 @@ def clean_accidents(crashes: DataFrame, roads: DataFrame, n_roads: int, seed: in
     """
     require_columns(crashes, REQUIRED_CRASH_COLUMNS + ["row_id"])
     passthrough = [c for c in crashes.columns if c != "crash_date"]
-    dated = with_date_parts(spread_if_narrow(crashes))
+    dated = with_date_parts(crashes)
     labelled = normalize_labels(dated)
     assigned = assign_roads(labelled, roads, n_roads, key="row_id", seed=seed)
     return assigned.select(*passthrough, "road_name", "crash_year", "crash_month_num", "crash_day")
@@ -63,7 +62,7 @@ def run_clean_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
     crashes = read_table(spark, base_dir, "crash_reports")
     require_columns(crashes, REQUIRED_CRASH_COLUMNS)
     roads, n = load_road_list(spark, base_dir)
-    return clean_accidents(crashes, roads, n)
+    return save_table(clean_accidents(crashes, roads, n), output_dir(spark, "clean_accidents"))
 
 
 def run_assign_roads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def run_hour_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_extract_crash_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     crashes = read_table(spark, base_dir, "crash_reports")
     require_columns(crashes, REQUIRED_CRASH_COLUMNS)
-    return project_columns(crashes, ["row_id", *REQUIRED_CRASH_COLUMNS])
+    return save_table(project_columns(crashes, ["row_id", *REQUIRED_CRASH_COLUMNS]), output_dir(spark, "crash_extract"))
 
 
 def run_require_crash_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,31 +7,30 @@ a new version of the current table and of the applied-line ledger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.operators.upsert import merge_current
+from crashlake.session import output_dir
+from crashlake.sources.fs import current_path, set_current
 from crashlake.sources.tables import read_table
-from crashlake.session import work_dir
 
 CURRENT_COLUMNS = ["row_id", "ingested_at", "crash_date", "most_severe_injury", "num_units"]
 
 
 class CurrentCrashes:
-    """A current-crash table stored as versioned Parquet folders under ``root``."""
+    """A current-crash table stored as versioned Parquet folders under ``root``; reopening continues it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
-
-    def _paths(self, version: int) -> tuple[str, str]:
-        return f"{self.root}/v={version}/current", f"{self.root}/v={version}/ledger"
 
     def tables(self) -> tuple[DataFrame | None, DataFrame | None]:
-        if self.version == 0:
+        path = current_path(self.spark, self.root)
+        if path is None:
             return None, None
-        cur, led = self._paths(self.version)
-        return self.spark.read.parquet(cur), self.spark.read.parquet(led)
+        return self.spark.read.parquet(f"{path}/current"), self.spark.read.parquet(f"{path}/ledger")
 
     def apply(self, batch: DataFrame) -> DataFrame:
         """Merge a batch of crash lines and return the new current table."""
@@ -39,11 +38,10 @@ class CurrentCrashes:
         merged, new_ledger = merge_current(
             current, ledger, batch, "crash_record_id", "row_id", ["ingested_at", "row_id"], CURRENT_COLUMNS
         )
-        nxt = self.version + 1
-        cur, led = self._paths(nxt)
-        merged.write.mode("overwrite").parquet(cur)
-        new_ledger.write.mode("overwrite").parquet(led)
-        self.version = nxt
+        version = f"v-{uuid.uuid4().hex[:12]}"
+        merged.write.parquet(f"{self.root}/{version}/current")
+        new_ledger.write.parquet(f"{self.root}/{version}/ledger")
+        set_current(self.spark, self.root, version)
         return self.current()
 
     def current(self) -> DataFrame:
@@ -52,7 +50,7 @@ class CurrentCrashes:
 
 
 def run_upsert_current_crashes(spark: SparkSession, base_dir: str) -> DataFrame:
-    table = CurrentCrashes(spark, work_dir(spark, "current-crashes"))
+    table = CurrentCrashes(spark, output_dir(spark, "current-crashes"))
     return table.apply(read_table(spark, base_dir, "crash_reports"))
 
 

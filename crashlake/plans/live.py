@@ -9,7 +9,7 @@ from crashlake.plans.cleaning import load_road_list
 from crashlake.plans.incremental import IncrementalStar
 from crashlake.plans.merge import merged_rows
 from crashlake.plans.star import refresh_star
-from crashlake.session import work_dir
+from crashlake.session import output_dir, work_dir
 from crashlake.sources.tables import read_table, stream_path
 from crashlake.streaming.clean_stream import start_clean_stream
 from crashlake.streaming.ingest import MessageIngest, file_source
@@ -44,7 +44,7 @@ def ingested(spark: SparkSession, base_dir: str) -> MessageIngest:
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
     ing = _INGESTS.get(key)
     if ing is None:
-        ing = MessageIngest(spark, work_dir(spark, "topic"))
+        ing = MessageIngest(spark, output_dir(spark, "topic"))
         ing.run(file_source(spark, stream_path(base_dir, "crash_messages")))
         _INGESTS[key] = ing
     return ing
@@ -85,7 +85,7 @@ def run_stream_clean_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
         .option("maxFilesPerTrigger", "1")
         .parquet(stream_path(base_dir, "crash_reports"))
     )
-    root = work_dir(spark, "clean-stream")
+    root = output_dir(spark, "clean-stream")
     query = start_clean_stream(spark, source, roads, n, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/out")
@@ -93,7 +93,7 @@ def run_stream_clean_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stream_star_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded topic messages appended to a star seeded with the known labels, per micro-batch."""
-    root = work_dir(spark, "stream-star")
+    root = output_dir(spark, "stream-star")
     star = IncrementalStar(spark, f"{root}/star", read_table(spark, base_dir, "known_labels"))
     added: list[tuple[int, str, int]] = []
 
@@ -101,7 +101,7 @@ def run_stream_star_append(spark: SparkSession, base_dir: str) -> DataFrame:
         # Decode once and land the good rows; the star load then reads the landed copy.
         landed = f"{root}/good/batch={batch_id}"
         good_messages(decode_messages(batch)).write.mode("overwrite").parquet(landed)
-        for table, n in star.apply(spark.read.parquet(landed)).items():
+        for table, n in star.apply(spark.read.parquet(landed), order_col="msg_offset").items():
             added.append((batch_id, table, n))
 
     source = file_source(spark, stream_path(base_dir, "crash_messages"))

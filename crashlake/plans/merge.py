@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.operators.joins import broadcast_if_small
 from crashlake.plans.cleaning import clean_accidents, load_road_list
-from crashlake.plans.roads import road_features_from_ways
+from crashlake.plans.roads import run_road_features_from_ways
 from crashlake.plans.shared import shared_table
 from crashlake.schemas import MERGED_COLUMNS, REQUIRED_CRASH_COLUMNS, ROAD_TAG_KEYS
-from crashlake.sources.tables import read_table
+from crashlake.session import output_dir
+from crashlake.sources.tables import read_table, save_table
 from crashlake.plans.reference_sql import label_sql
 
 FEATURE_COLUMNS = [*ROAD_TAG_KEYS, "maxspeed_kmh", "lit_bin", "oneway_bin"]
@@ -23,13 +23,12 @@ def features_by_name(features: DataFrame) -> DataFrame:
     return best.select("road_name", "_f.*")
 
 
-def merge_accidents_roads(clean: DataFrame, features: DataFrame, n_roads: int | None = None) -> DataFrame:
+def merge_accidents_roads(clean: DataFrame, features: DataFrame) -> DataFrame:
     """Left join on exact road_name; every clean row is kept, unmatched ones with null features.
 
-    The feature side has at most one row per road list entry, so it is
-    broadcast when that count is within the limit.
+    The feature side has at most one row per road name; roads are assigned evenly, so no name is hot.
     """
-    by_name = broadcast_if_small(features_by_name(features), known_rows=n_roads)
+    by_name = features_by_name(features)
     joined = clean.join(by_name, "road_name", "left")
     return joined.select(*MERGED_COLUMNS)
 
@@ -73,34 +72,25 @@ def weather_counts_of_latest(merged: DataFrame, n: int = 500) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a data set folder
 
 
-def build_clean_and_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, int]:
+def clean_and_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     crashes = read_table(spark, base_dir, "crash_reports")
     roads, n_roads = load_road_list(spark, base_dir)
-    clean = clean_accidents(crashes, roads, n_roads)
-    features = road_features_from_ways(read_table(spark, base_dir, "road_points"), read_table(spark, base_dir, "ways"))
-    return clean, features, n_roads
+    return clean_accidents(crashes, roads, n_roads), run_road_features_from_ways(spark, base_dir)
 
 
 def merged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The merged accident rows of a data set, written once per session and reused."""
-
-    def build() -> DataFrame:
-        clean, features, n_roads = build_clean_and_features(spark, base_dir)
-        return merge_accidents_roads(clean, features, n_roads)
-
-    return shared_table(spark, base_dir, "merged", build)
+    return shared_table(spark, base_dir, "merged", lambda: merge_accidents_roads(*clean_and_features(spark, base_dir)))
 
 
 def run_merge_accidents_roads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return merged_rows(spark, base_dir)
+    """The merged rows, kept as ``merged_accidents`` beside their ``merge_audit``."""
+    run_merge_audit(spark, base_dir)
+    return save_table(merged_rows(spark, base_dir), output_dir(spark, "merged_accidents"))
 
 
 def run_merge_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    crashes = read_table(spark, base_dir, "crash_reports")
-    roads, n_roads = load_road_list(spark, base_dir)
-    clean = clean_accidents(crashes, roads, n_roads)
-    features = road_features_from_ways(read_table(spark, base_dir, "road_points"), read_table(spark, base_dir, "ways"))
-    return merge_audit(clean, features)
+    return save_table(merge_audit(*clean_and_features(spark, base_dir)), output_dir(spark, "merge_audit"))
 
 
 def run_distinct_road_attributes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ statistics below treat every tag key as a text column of the frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.functions.speed import maxspeed_token
 from crashlake.functions.text import fold_name
 from crashlake.operators.geo import first_way_within
-from crashlake.operators.joins import broadcast_if_small
 from crashlake.operators.profile import (
     categorical_summary,
     histogram,
@@ -22,34 +21,36 @@ from crashlake.operators.profile import (
     stack_columns,
     top_values,
 )
-from crashlake.sources.tables import read_table
+from crashlake.plans.shared import shared_table
+from crashlake.session import output_dir, work_dir
+from crashlake.sources.tables import read_table, save_table
 
 PROFILE_RADIUS_M = 50.0
 BASE_COLUMNS = [("road_name", "string"), ("latitude", "double"), ("longitude", "double"), ("maxspeed_numeric", "int")]
 NUMERIC_COLUMNS = ["latitude", "longitude", "maxspeed_numeric"]
-# Most tag columns a wide frame may get; past it the job stops instead of
-# silently dropping keys.
-MAX_TAG_COLUMNS = 10_000
 
 
-class TooManyTagKeysError(ValueError):
-    """Raised when widening would create more columns than allowed."""
+def _free_key(key: Column, taken: Column) -> Column:
+    """``key`` with as many 'tag_' prefixes, at least one, as it takes to differ from every key in ``taken``."""
+    taken = F.filter(taken, lambda name: name.endswith(key))
+    tries = F.transform(F.sequence(F.lit(1), F.size(taken) + 1), lambda i: F.concat(F.repeat(F.lit("tag_"), i), key))
+    return F.get(F.filter(tries, lambda name: ~F.array_contains(taken, name)), 0)
 
 
 def profile_frame(points: DataFrame, ways: DataFrame, radius_m: float = PROFILE_RADIUS_M) -> DataFrame:
     """(point_id, road_name folded, latitude, longitude, maxspeed_numeric, tags) per road point.
 
-    A tag key equal to a frame column name (ignoring case) is prefixed 'tag_';
-    a point with no way gets an empty tag map.
+    A tag key equal to a frame column name (ignoring case) is prefixed 'tag_'
+    (again where another tag has that name); a point with no way gets an empty tag map.
     """
     best = first_way_within(points, ways.select("way_id", "nodes"), "point_id", radius_m)
-    way_tags = broadcast_if_small(ways.groupBy("way_id").agg(F.first("tags").alias("tags")))
+    way_tags = ways.groupBy("way_id").agg(F.first("tags").alias("tags"))
     chosen = best.join(way_tags, "way_id", "left").select("point_id", "tags")
     base = points.select("point_id", "road_name", "latitude", "longitude").join(chosen, "point_id", "left")
     reserved = F.array(*[F.lit(n) for n, _ in BASE_COLUMNS])
+    raw = F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>"))
     tags = F.transform_keys(
-        F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>")),
-        lambda k, v: F.when(F.array_contains(reserved, F.lower(k)), F.concat(F.lit("tag_"), k)).otherwise(k),
+        raw, lambda k, v: F.when(F.array_contains(reserved, F.lower(k)), _free_key(k, F.map_keys(raw))).otherwise(k)
     )
     return base.select(
         "point_id",
@@ -62,12 +63,9 @@ def profile_frame(points: DataFrame, ways: DataFrame, radius_m: float = PROFILE_
 
 
 def tag_keys(frame: DataFrame) -> list[str]:
-    """Every tag key in the frame, sorted; a schema-sized list, checked against the column limit."""
+    """Every tag key in the frame, sorted: the columns of the wide frame."""
     rows = frame.select(F.explode(F.map_keys("tags")).alias("k")).distinct().collect()
-    keys = sorted(r["k"] for r in rows)
-    if len(keys) > MAX_TAG_COLUMNS:
-        raise TooManyTagKeysError(f"{len(keys)} tag keys exceed the limit of {MAX_TAG_COLUMNS} columns")
-    return keys
+    return sorted(r["k"] for r in rows)
 
 
 def widen_tags(frame: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -92,17 +90,17 @@ def text_columns(frame: DataFrame) -> DataFrame:
     return keys.unionByName(frame.sparkSession.createDataFrame([("road_name",)], "column_name string")).distinct()
 
 
-def frame_rows(frame: DataFrame) -> int:
-    return frame.count()
-
-
 def table_shape(frame: DataFrame) -> DataFrame:
-    spark = frame.sparkSession
-    keys = tag_keys(frame)
-    n_rows = frame_rows(frame)
-    cols = [(n, t) for n, t in BASE_COLUMNS] + [(k, "string") for k in keys]
-    rows = [(n, t, n_rows, len(cols)) for n, t in cols]
-    return spark.createDataFrame(rows, "column_name string, data_type string, n_rows bigint, n_columns bigint")
+    """Name and type of each frame column, with the frame's row and column counts; tag columns stay rows throughout."""
+    types = F.create_map(*[F.lit(x) for column in BASE_COLUMNS for x in column])
+    others = frame.sparkSession.createDataFrame([(n,) for n, _ in BASE_COLUMNS if n != "road_name"], "column_name string")
+    columns = text_columns(frame).unionByName(others)
+    return columns.select(
+        "column_name",
+        F.coalesce(F.try_element_at(types, F.col("column_name")), F.lit("string")).alias("data_type"),
+        F.lit(frame.count()).cast("bigint").alias("n_rows"),
+        F.lit(columns.count()).cast("bigint").alias("n_columns"),
+    )
 
 
 def null_counts(frame: DataFrame) -> DataFrame:
@@ -173,14 +171,18 @@ def numeric_correlations(frame: DataFrame) -> DataFrame:
     return pairwise_correlations(frame, NUMERIC_COLUMNS)
 
 
-def row_completeness(frame: DataFrame) -> DataFrame:
+def _filled_cells() -> Column:
     filled = sum(F.col(n).isNotNull().cast("int") for n, _ in BASE_COLUMNS)
-    return frame.select("point_id", (filled + F.size("tags")).cast("int").alias("non_null_count"))
+    return (filled + F.size("tags")).cast("int")
+
+
+def row_completeness(frame: DataFrame) -> DataFrame:
+    return frame.select("point_id", _filled_cells().alias("non_null_count"))
 
 
 def top_complete_roads(frame: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` best-described points (ties: lower point_id) with folded name and coordinates."""
-    scored = row_completeness(frame).join(frame.select("point_id", "road_name", "latitude", "longitude"), "point_id")
+    scored = frame.select("point_id", "road_name", "latitude", "longitude", _filled_cells().alias("non_null_count"))
     top = scored.orderBy(F.col("non_null_count").desc(), F.col("point_id").asc()).limit(n)
     # At most n rows reach this window.
     ranked = top.withColumn(
@@ -216,8 +218,6 @@ def profile_report(spark: SparkSession, frame: DataFrame, out_dir: str) -> DataF
 
 
 def load_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    from crashlake.plans.shared import shared_table
-
     return shared_table(
         spark,
         base_dir,
@@ -276,10 +276,11 @@ def run_row_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_top_complete_roads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return top_complete_roads(load_frame(spark, base_dir))
+    """The best-described points; their names and places are kept as ``road_list`` for later jobs."""
+    top = save_table(top_complete_roads(load_frame(spark, base_dir)), output_dir(spark, "top_complete_roads"))
+    save_table(top.select("rank", "road_name", "latitude", "longitude"), output_dir(spark, "road_list"))
+    return top
 
 
 def run_road_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    from crashlake.session import work_dir
-
     return profile_report(spark, load_frame(spark, base_dir), work_dir(spark, "road-profile"))

@@ -12,23 +12,15 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.flags import coerce_flag, lit_flag, oneway_flag
 from crashlake.functions.speed import maxspeed_kmh, maxspeed_token
-from crashlake.operators.columns import zero_column_report
+from crashlake.operators.columns import drop_zero_columns, zero_column_report
 from crashlake.operators.geo import first_way_within, ways_within
-from crashlake.operators.joins import broadcast_if_small
 from crashlake.schemas import ROAD_TAG_KEYS
 from crashlake.sources.responses import latest_answer_per_point, parse_answers
-from crashlake.sources.tables import read_table
+from crashlake.session import output_dir
+from crashlake.sources.tables import read_table, save_table
 
 DEFAULT_RADIUS_M = 51.0
 
-# Feature columns the star schema needs even when every value is 0.
-MODEL_FEATURE_COLUMNS = ["maxspeed_kmh", "lit_bin", "oneway_bin"]
-
-
-def distinct_ways(ways: DataFrame) -> DataFrame:
-    """One row per way_id; repeated way rows are identical copies."""
-    return ways.groupBy("way_id").agg(F.first("nodes").alias("nodes"), F.first("tags").alias("tags"))
-
 
 def with_tag_features(df: DataFrame, tags_col: str = "tags") -> DataFrame:
     """Pick the five road tags as columns and derive maxspeed_kmh, lit_bin, oneway_bin."""
@@ -47,7 +39,7 @@ def road_features_from_ways(points: DataFrame, ways: DataFrame, radius_m: float
     """One row per road point with the first way within ``radius_m`` and its features."""
     best = first_way_within(points, ways.select("way_id", "nodes"), "point_id", radius_m)
     # Only the tags of chosen ways are fetched; duplicate way rows collapse first.
-    way_tags = broadcast_if_small(ways.groupBy("way_id").agg(F.first("tags").alias("tags")))
+    way_tags = ways.groupBy("way_id").agg(F.first("tags").alias("tags"))
     chosen = best.join(way_tags, "way_id", "left")
     joined = points.select("point_id", "road_name", "latitude", "longitude").join(chosen, "point_id", "left")
     featured = with_tag_features(joined)
@@ -67,8 +59,9 @@ def road_features_from_ways(points: DataFrame, ways: DataFrame, radius_m: float
 
 def road_features_from_responses(points: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per road point with the tags of the first element of its latest answer."""
-    latest = parse_answers(latest_answer_per_point(responses.select("point_id", "response_id", "fetched_at", "body")))
-    chosen = latest.select("point_id", F.col("first_way_id").alias("way_id"), "tags")
+    # Parsed first, so that whole answers stay out of the shuffle.
+    parsed = parse_answers(responses).select("point_id", "response_id", "fetched_at", "first_way_id", "tags")
+    chosen = latest_answer_per_point(parsed).select("point_id", F.col("first_way_id").alias("way_id"), "tags")
     joined = points.select("point_id", "road_name").join(chosen, "point_id", "left")
     return with_tag_features(joined).select(
         "point_id", "road_name", "way_id", *ROAD_TAG_KEYS, "maxspeed_kmh", "lit_bin", "oneway_bin"
@@ -98,7 +91,9 @@ def road_flags(ways: DataFrame) -> DataFrame:
 
 
 def run_road_features_from_ways(spark: SparkSession, base_dir: str) -> DataFrame:
-    return road_features_from_ways(read_table(spark, base_dir, "road_points"), read_table(spark, base_dir, "ways"))
+    """The road feature table, kept as ``road_features``."""
+    features = road_features_from_ways(read_table(spark, base_dir, "road_points"), read_table(spark, base_dir, "ways"))
+    return save_table(features, output_dir(spark, "road_features"))
 
 
 def run_road_features_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +148,10 @@ def run_road_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_prune_zero_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which numeric feature columns are all zero; the features without them are kept as ``pruned_road_features``."""
     features = run_road_features_from_ways(spark, base_dir)
+    pruned = drop_zero_columns(features, exclude=["point_id", "way_id"], keep=[])
+    save_table(pruned, output_dir(spark, "pruned_road_features"))
     return zero_column_report(features, exclude=["point_id", "way_id"], keep=[])
 
 

@@ -29,8 +29,3 @@ def shared_table(spark: SparkSession, base_dir: str, name: str, build: Callable[
         build().write.mode("overwrite").parquet(path)
         _WRITTEN[key] = path
     return spark.read.parquet(path)
-
-
-def forget_shared_tables() -> None:
-    """Drop the memo so the next call rebuilds (the written folders stay until the caller cleans them)."""
-    _WRITTEN.clear()

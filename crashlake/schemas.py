@@ -137,5 +137,3 @@ CRASH_COLUMN_TYPES: dict[str, T.DataType] = {
     "report_narrative": T.StringType(),
     "ingested_at": T.TimestampNTZType(),
 }
-
-CRASH_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in CRASH_COLUMN_TYPES.items()])

@@ -3,18 +3,23 @@
 Library functions never assume a particular session; they only read
 ``spark.checkpoint.dir`` to find the shared folder where intermediate tables and
 stream checkpoints live.  A folder is set only when the session has none, which
-is the case in ad-hoc local runs and tests.
+is the case in ad-hoc local runs and tests.  Jobs keep their result tables under
+``spark.crashlake.output.dir``, where later processes find them.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+OUTPUT_SETTING = "spark.crashlake.output.dir"
+
+
 def local_session(cores: int = 8, app: str = "crashlake", memory: str = "8g") -> SparkSession:
     """A local session configured the way the jobs expect a cluster session to be."""
     builder = (
@@ -45,6 +50,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="crashlake-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -60,6 +67,13 @@ def shared_root(spark: SparkSession) -> str:
     return os.path.dirname(ckpt.rstrip("/"))
 
 
+def written(df, name: str):
+    """``df`` written once to the shared folder and read back, for steps that read it several times."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def checkpointed(df):
     """Materialise ``df`` in the session's reliable checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -69,3 +83,9 @@ def checkpointed(df):
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_root(spark)}/crashlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps ``name``: in the caller's output folder, or a fresh one when none is set."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{name}" if root else work_dir(spark, name)

@@ -1,9 +1,14 @@
-"""Reading the source tables of one data set folder."""
+"""Reading the source tables of one data set folder, and keeping result tables in versions."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlake.sources.fs import current_path, set_current
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -17,3 +22,17 @@ def stream_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A source table stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def save_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``root``, make it current and return it as stored."""
+    version = f"v-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/{version}")
+    set_current(df.sparkSession, root, version)
+    return df.sparkSession.read.parquet(f"{root.rstrip('/')}/{version}")
+
+
+def saved_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of the table at ``root``, or None when nothing was saved there."""
+    path = current_path(spark, root)
+    return None if path is None else spark.read.parquet(path)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.session import written
+from crashlake.sources.fs import exists
 from crashlake.streaming.live import LiveWindow
 from crashlake.streaming.messages import decode_messages, good_messages, rejected_messages
 
@@ -55,14 +57,11 @@ class MessageIngest:
         self.window = LiveWindow(spark, f"{self.root}/window", window_size)
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
-        try:
-            good = good_messages(decoded)
-            good.write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
-            rejected_messages(decoded).write.mode("overwrite").parquet(f"{self.root}/rejects/batch={batch_id}")
-            self.window.update(self.spark.read.parquet(f"{self.root}/log/batch={batch_id}"), batch_id)
-        finally:
-            decoded.unpersist()
+        # Decoded once and stored; good rows, rejects and the window read the stored copy.
+        decoded = written(decode_messages(batch), "decoded-messages")
+        good_messages(decoded).write.mode("overwrite").parquet(f"{self.root}/log/batch={batch_id}")
+        rejected_messages(decoded).write.mode("overwrite").parquet(f"{self.root}/rejects/batch={batch_id}")
+        self.window.update(self.spark.read.parquet(f"{self.root}/log/batch={batch_id}"), batch_id)
 
     def run(self, source: DataFrame, available_now: bool = True, timeout_s: float | None = None):
         """Start (or resume) the ingest query; with ``available_now`` process what is there and stop."""
@@ -76,10 +75,10 @@ class MessageIngest:
         return query
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}").drop("batch")
-        except Exception:
+        path = f"{self.root}/{name}"
+        if not exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path).drop("batch")
 
     def log(self) -> DataFrame:
         from crashlake.schemas import MESSAGE_FIELDS

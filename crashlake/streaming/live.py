@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.schemas import LIVE_PANELS
-from crashlake.streaming.fs import committed_versions, remove
+from crashlake.sources.fs import committed_versions, remove
 
 WINDOW_SIZE = 500
 PREVIEW_SIZE = 100

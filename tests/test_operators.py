@@ -127,7 +127,7 @@ def test_radius_join_equals_brute_force_on_random_data(spark):
         spark.createDataFrame(ways, WAYS_SCHEMA),
         "point_id",
         51.0,
-        broadcast_rows=0,  # force the shuffled path
+        broadcast_bytes=0,  # force the shuffled path
     )
     assert {(r.point_id, r.way_id) for r in got.collect()} == expected
 
@@ -192,7 +192,7 @@ def test_star_keeps_null_attributes_and_orders_ids_by_first_row(spark):
     roads = dim_road(accepted)
     assert roads.count() == 2
     times = dim_time(accepted)
-    fact = fact_accidents(accepted, labels, roads, times, {"labels": 10, "dim_road": 2, "dim_time": 3})
+    fact = fact_accidents(accepted, labels, roads, times)
     got = {r.id_fact: r for r in fact.collect()}
     assert sorted(got) == [1, 2, 3]
     assert got[1].road_id == got[2].road_id != got[3].road_id

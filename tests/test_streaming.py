@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from crashlake.operators.upsert import merge_current
+from crashlake.operators.dimensions import label_members
 from crashlake.plans.cleaning import clean_accidents, load_road_list
 from crashlake.plans.current import CURRENT_COLUMNS
 from crashlake.plans.incremental import upsert_labels
@@ -102,9 +103,7 @@ def test_current_crashes_merge_is_order_free_and_idempotent(spark, sf0001):
 def test_label_upsert_rerun_adds_nothing(spark, sf0001):
     crashes = read_table(spark, sf0001, "crash_reports")
     roads, n = load_road_list(spark, sf0001)
-    from crashlake.plans.incremental import label_candidates
-
-    cands = label_candidates(clean_accidents(crashes, roads, n))
+    cands = label_members(clean_accidents(crashes, roads, n))
     known = read_table(spark, sf0001, "known_labels")
     first = upsert_labels(known, cands)
     ids = [r.label_id for r in first.collect()]

@@ -7,7 +7,7 @@ the lookup service.  Both give one row per road point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.functions.flags import coerce_flag, lit_flag, oneway_flag
@@ -68,6 +68,45 @@ def road_features_from_responses(points: DataFrame, responses: DataFrame) -> Dat
     )
 
 
+def answer_outcomes(points: DataFrame, ways: DataFrame, answers: DataFrame, rechecks: DataFrame) -> DataFrame:
+    """Does each point's saved answer still agree with the first way near it on today's map?
+
+    The latest recheck counts, or the latest answer where a point has none, failed ones included.
+    ``outcome`` is 'unasked', 'failed', 'same' (way and road tags agree) or 'stale'.
+    """
+
+    def decoded(rows: DataFrame, later: int) -> DataFrame:
+        return parse_answers(rows).select(
+            "point_id",
+            F.struct(F.lit(later).alias("later"), "fetched_at", "response_id").alias("age"),
+            ((F.col("http_status") == 200) & F.col("parsed")).alias("good"),
+            F.col("first_way_id").alias("saved_way_id"),
+            _road_tags("tags").alias("saved_tags"),
+        )
+
+    both = decoded(answers, 0).unionByName(decoded(rechecks, 1))
+    latest = both.groupBy("point_id").agg(F.max_by(F.struct("good", "saved_way_id", "saved_tags"), "age").alias("answer"))
+    near = first_way_within(points, ways.select("way_id", "nodes"), "point_id", DEFAULT_RADIUS_M)
+    tags = ways.groupBy("way_id").agg(F.first(_road_tags("tags")).alias("way_tags"))
+    matched = near.join(tags, "way_id").select("point_id", F.col("way_id").alias("matched_way_id"), "way_tags")
+    joined = points.select("point_id").join(latest, "point_id", "left").join(matched, "point_id", "left")
+    good = F.coalesce(F.col("answer.good"), F.lit(False))
+    no_tags = F.array(*[F.lit(None).cast("string") for _ in ROAD_TAG_KEYS])
+    same = F.col("answer.saved_way_id").eqNullSafe(F.col("matched_way_id")) & (
+        F.col("answer.saved_tags") == F.coalesce("way_tags", no_tags)
+    )
+    return joined.select(
+        "point_id",
+        F.when(good, F.col("answer.saved_way_id")).alias("saved_way_id"),
+        "matched_way_id",
+        F.when(F.col("answer").isNull(), "unasked").when(~good, "failed").when(same, "same").otherwise("stale").alias("outcome"),
+    )
+
+
+def _road_tags(tags_col: str) -> Column:
+    return F.array(*[F.try_element_at(tags_col, F.lit(k)) for k in ROAD_TAG_KEYS])
+
+
 def maxspeed_values(ways: DataFrame) -> DataFrame:
     """Distinct non-null maxspeed tag values with the number of distinct ways carrying each."""
     speeds = ways.select("way_id", F.try_element_at("tags", F.lit("maxspeed")).alias("maxspeed"))
@@ -102,6 +141,11 @@ def run_road_features_from_responses(spark: SparkSession, base_dir: str) -> Data
     )
 
 
+def run_road_features_from_responses_vs_ways(spark: SparkSession, base_dir: str) -> DataFrame:
+    names = ("road_points", "ways", "way_responses", "way_rechecks")
+    return answer_outcomes(*[read_table(spark, base_dir, name) for name in names])
+
+
 def run_match_points_to_ways(spark: SparkSession, base_dir: str) -> DataFrame:
     points = read_table(spark, base_dir, "road_points")
     ways = read_table(spark, base_dir, "ways").select("way_id", "nodes")

@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from crashlake.operators.geo import first_way_within
-from crashlake.plans.current import CurrentCrashes
-from crashlake.plans.incremental import IncrementalStar
+from crashlake.plans.current import CurrentCrashes, run_upsert_current_crashes
+from crashlake.plans.history import run_crash_version_history
+from crashlake.plans.incremental import IncrementalStar, run_upsert_label_dimensions
+from crashlake.plans.live import run_stream_star_append
 from crashlake.plans.profile import profile_frame, table_shape
+from crashlake.session import OUTPUT_SETTING
 from crashlake.sources.fs import current_path, set_current
 from crashlake.sources.tables import read_table, save_table, saved_table
 from crashlake.streaming.messages import decode_messages, good_messages
@@ -78,3 +81,17 @@ def test_profile_frame_takes_any_number_of_tags_and_clashing_keys(spark):
     assert (got["tag_tag_latitude"], got["tag_latitude"], len(got)) == ("a", "b", 10_003)
     shape = table_shape(frame)
     assert shape.count() == 10_007 == shape.first()["n_columns"]
+
+
+def test_jobs_continue_what_the_output_folder_holds(spark, sf0001, tmp_path):
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path))
+    try:
+        first = [job(spark, sf0001).collect() for job in (run_upsert_current_crashes, run_crash_version_history)]
+        again = [job(spark, sf0001).collect() for job in (run_upsert_current_crashes, run_crash_version_history)]
+        assert [sorted(rows, key=str) for rows in first] == [sorted(rows, key=str) for rows in again]
+        assert run_upsert_label_dimensions(spark, sf0001).where("is_new").count() > 0
+        assert run_upsert_label_dimensions(spark, sf0001).where("is_new").count() == 0
+        assert run_stream_star_append(spark, sf0001).count() > 0
+        assert run_stream_star_append(spark, sf0001).count() == 0
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)

@@ -118,9 +118,13 @@ def radius_pairs(
     lon_col: str = "longitude",
     broadcast_bytes: int = BROADCAST_BYTES,
     carry: tuple[str, ...] = (),
+    unmatched: bool = False,
 ) -> DataFrame:
     """(key, way_id, *carry, distance_m) for every point and piece within ``radius_m``.
 
+    With ``unmatched``, pairs beyond the radius stay as rows with nulls for all but
+    the key, so that every point has a row.
+
     ``carry`` names way columns (such as a name tag) that travel with each
     piece, so callers need no second join on way_id, whose hot ways would skew.
 
@@ -130,19 +134,24 @@ def radius_pairs(
     cell_deg = radius_m / METRES_PER_DEGREE
     cells = piece_cells(way_pieces(ways, cell_deg, tuple(carry)), radius_m, cell_deg)
     cells = broadcast_within(cells, broadcast_bytes)
+    finite = _finite(F.col(lat_col)) & _finite(F.col(lon_col))
     located = points.select(
-        F.col(key), F.col(lat_col).alias("_plat"), F.col(lon_col).alias("_plon")
-    ).where(_finite(F.col("_plat")) & _finite(F.col("_plon")))
+        F.col(key), F.when(finite, F.col(lat_col)).alias("_plat"), F.when(finite, F.col(lon_col)).alias("_plon")
+    )
+    if not unmatched:
+        located = located.where(F.col("_plat").isNotNull())
     located = located.withColumn("cell_lat", _cell(F.col("_plat"), cell_deg)).withColumn(
         "cell_lon", _lon_cell(F.col("_plon"), F.col("cell_lat"), cell_deg)
     )
-    joined = located.join(cells, ["cell_lat", "cell_lon"])
+    joined = located.join(cells, ["cell_lat", "cell_lon"], "left" if unmatched else "inner")
     dist = point_segment_distance(
         F.col("_plat"), F.col("_plon"), F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")
     )
-    return joined.select(F.col(key), "way_id", *carry, dist.alias("distance_m")).where(
-        F.col("distance_m") <= F.lit(float(radius_m))
-    )
+    pairs = joined.select(F.col(key), "way_id", *carry, dist.alias("distance_m"))
+    near = F.col("distance_m") <= F.lit(float(radius_m))
+    if unmatched:
+        return pairs.select(key, *[F.when(near, F.col(c)).alias(c) for c in pairs.columns if c != key])
+    return pairs.where(near)
 
 
 def ways_within(points: DataFrame, ways: DataFrame, key: str, radius_m: float, **kw) -> DataFrame:
@@ -154,11 +163,14 @@ def ways_within(points: DataFrame, ways: DataFrame, key: str, radius_m: float, *
 def first_way_within(
     points: DataFrame, ways: DataFrame, key: str, radius_m: float, carry: tuple[str, ...] = (), **kw
 ) -> DataFrame:
-    """Per point, the matching way with the lowest way_id and its distance (points without one are absent).
+    """Per point, the matching way with the lowest way_id and its distance.
+
+    Points without one are absent, or have nulls if ``unmatched`` is set.
 
     Pairs are reduced with a partial ``min`` aggregate, so each task ships at
     most one candidate per point into the shuffle.
     """
     pairs = radius_pairs(points, ways, key, radius_m, carry=tuple(carry), **kw)
-    best = pairs.groupBy(key).agg(F.min(F.struct("way_id", "distance_m", *carry)).alias("_best"))
+    found = F.when(F.col("way_id").isNotNull(), F.struct("way_id", "distance_m", *carry))
+    best = pairs.groupBy(key).agg(F.min(found).alias("_best"))
     return best.select(key, "_best.way_id", "_best.distance_m", *[f"_best.{c}" for c in carry])

@@ -2,7 +2,8 @@
 
 The history keeps, under its folder, one compact entry per line ever applied: its order
 and a digest of its content.  A batch merges its lines into those of the crashes it
-touches, so late lines find their place and repeated ones change nothing.
+touches, so late lines find their place and repeated ones change nothing.  Only a
+batch's new entries are written; versions are worked out when the history is read.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.session import output_dir
-from crashlake.sources.tables import read_table, save_table, saved_table
+from crashlake.sources.tables import extend_table, read_table, saved_table
 
 SHOWN_COLUMNS = ["most_severe_injury", "num_units"]
 
@@ -28,10 +29,10 @@ def line_entries(lines: DataFrame) -> DataFrame:
     return lines.select("crash_record_id", "row_id", "ingested_at", *SHOWN_COLUMNS, digest.alias("digest"))
 
 
-def extend_history(entries: DataFrame | None, lines: DataFrame) -> DataFrame:
-    """The entries of all lines so far; a row_id that is already there is not added again."""
-    new = line_entries(lines)
-    return (new if entries is None else entries.unionByName(new)).dropDuplicates(["row_id"])
+def new_entries(entries: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """The entries of those ``lines`` whose row_id is not among ``entries``, each once."""
+    new = line_entries(lines).dropDuplicates(["row_id"])
+    return new if entries is None else new.join(entries.select("row_id"), "row_id", "left_anti")
 
 
 def versions(entries: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def versions(entries: DataFrame) -> DataFrame:
 
 def apply_lines(spark: SparkSession, root: str, lines: DataFrame) -> DataFrame:
     """Extend the history kept at ``root`` by ``lines`` and return all versions."""
-    return versions(save_table(extend_history(saved_table(spark, root), lines), root))
+    return versions(extend_table(new_entries(saved_table(spark, root), lines), root))
 
 
 def run_crash_version_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlake.plans.cleaning import load_road_list
 from crashlake.plans.incremental import IncrementalStar
 from crashlake.plans.merge import merged_rows
+from crashlake.plans.shared import data_state
 from crashlake.plans.star import refresh_star
 from crashlake.session import output_dir, work_dir
 from crashlake.sources.tables import read_table, stream_path
@@ -16,7 +17,7 @@ from crashlake.streaming.ingest import MessageIngest, file_source
 from crashlake.streaming.live import PREVIEW_SIZE, latest_by_offset, message_count, panels
 from crashlake.streaming.messages import decode_messages, encode_messages, good_messages
 
-_INGESTS: dict[tuple[str, str], MessageIngest] = {}
+_INGESTS: dict[tuple, MessageIngest] = {}
 
 
 def publish(messages: DataFrame, target: str, kafka_servers: str | None = None, topic: str | None = None) -> None:
@@ -40,8 +41,8 @@ def publish(messages: DataFrame, target: str, kafka_servers: str | None = None,
 
 
 def ingested(spark: SparkSession, base_dir: str) -> MessageIngest:
-    """The topic of a data set ingested once per session (file source, available-now trigger)."""
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    """The topic of a data set ingested once per session and state of its tables (file source, available-now trigger)."""
+    key = data_state(spark, base_dir)
     ing = _INGESTS.get(key)
     if ing is None:
         ing = MessageIngest(spark, output_dir(spark, "topic"))

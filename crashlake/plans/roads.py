@@ -168,8 +168,7 @@ def run_crash_way_snap(spark: SparkSession, base_dir: str) -> DataFrame:
     ways = read_table(spark, base_dir, "ways").select(
         "way_id", "nodes", F.try_element_at("tags", F.lit("name")).alias("way_name")
     )
-    best = first_way_within(located, ways, "row_id", DEFAULT_RADIUS_M, carry=("way_name",))
-    return located.select("row_id").join(best, "row_id", "left").select("row_id", "way_id", "distance_m", "way_name")
+    return first_way_within(located, ways, "row_id", DEFAULT_RADIUS_M, carry=("way_name",), unmatched=True)
 
 
 def run_parse_way_responses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,8 +50,18 @@ def _pointers(fs, folder) -> list:
     return sorted(files, key=lambda p: int(p.getName()))
 
 
-def set_current(spark: SparkSession, root: str, version: str) -> None:
-    """Make the folder ``root/<version>`` the current version of ``root``.
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, time, bytes and number of files of each table in ``folder``: it changes when one of them does."""
+    fs, p = _fs_and_path(spark, folder)
+    tables = []
+    for st in fs.listStatus(p):
+        held = fs.getContentSummary(st.getPath())
+        tables.append((st.getPath().getName(), st.getModificationTime(), held.getLength(), held.getFileCount()))
+    return tuple(sorted(tables))
+
+
+def set_current(spark: SparkSession, root: str, *parts: str) -> None:
+    """Make the folders ``root/<part>`` together the current version of ``root``.
 
     Pointers are numbered files that are never replaced.  Each is written under a
     hidden name and renamed into place, so a crash at any moment leaves the previous
@@ -64,22 +74,27 @@ def set_current(spark: SparkSession, root: str, version: str) -> None:
     hidden = path_class(folder, f".{uuid.uuid4().hex}")
     out = fs.create(hidden, False)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(bytearray("\n".join(parts).encode("utf-8")))
     finally:
         out.close()
     if not fs.rename(hidden, path_class(folder, f"{number:012d}")):
-        raise OSError(f"version {version} of {root} is written but could not be made current")
+        raise OSError(f"version {parts[-1]} of {root} is written but could not be made current")
 
 
-def current_path(spark: SparkSession, root: str) -> str | None:
-    """The folder of the current version of ``root``, or None before the first one."""
+def current_parts(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders that make up the current version of ``root``; none before the first one."""
     fs, folder = _fs_and_path(spark, f"{root.rstrip('/')}/_current")
     known = _pointers(fs, folder)
     if not known:
-        return None
+        return []
     stream = fs.open(known[-1])
     try:
-        version = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
     finally:
         stream.close()
-    return f"{root.rstrip('/')}/{version}"
+
+
+def current_path(spark: SparkSession, root: str) -> str | None:
+    """The folder of the current version of ``root``, the last one where it has several; None before the first."""
+    parts = current_parts(spark, root)
+    return f"{root.rstrip('/')}/{parts[-1]}" if parts else None

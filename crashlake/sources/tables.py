@@ -7,7 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashlake.sources.fs import current_path, set_current
+from crashlake.sources.fs import current_parts, set_current
+
+# A table that batches are added to is written as one part again when it has so many.
+MAX_PARTS = 32
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -32,7 +35,18 @@ def save_table(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> Da
     return df.sparkSession.read.parquet(f"{root.rstrip('/')}/{version}")
 
 
+def extend_table(df: DataFrame, root: str) -> DataFrame:
+    """Add the rows of ``df`` to the table at ``root`` and return all of it.  Only the new rows are written, as a part."""
+    spark, root, part = df.sparkSession, root.rstrip("/"), f"v-{uuid.uuid4().hex[:12]}"
+    earlier = current_parts(spark, root)
+    if len(earlier) >= MAX_PARTS:
+        df, earlier = saved_table(spark, root).unionByName(df), []
+    df.write.parquet(f"{root}/{part}")
+    set_current(spark, root, *earlier, part)
+    return saved_table(spark, root)
+
+
 def saved_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The current version of the table at ``root``, or None when nothing was saved there."""
-    path = current_path(spark, root)
-    return None if path is None else spark.read.parquet(path)
+    parts = current_parts(spark, root)
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{p}" for p in parts]) if parts else None

@@ -3,14 +3,18 @@
 from pyspark.sql import functions as F
 
 from crashlake.operators.geo import first_way_within
+from crashlake.operators.upsert import latest_versions
+from crashlake.plans import current
 from crashlake.plans.current import CurrentCrashes, run_upsert_current_crashes
 from crashlake.plans.history import run_crash_version_history
 from crashlake.plans.incremental import IncrementalStar, run_upsert_label_dimensions
 from crashlake.plans.live import run_stream_star_append
 from crashlake.plans.profile import profile_frame, table_shape
+from crashlake.plans.shared import shared_table
 from crashlake.session import OUTPUT_SETTING
-from crashlake.sources.fs import current_path, set_current
-from crashlake.sources.tables import read_table, save_table, saved_table
+from crashlake.sources import tables
+from crashlake.sources.fs import current_parts, current_path, set_current
+from crashlake.sources.tables import extend_table, read_table, save_table, saved_table
 from crashlake.streaming.messages import decode_messages, good_messages
 
 
@@ -25,6 +29,35 @@ def test_the_latest_saved_table_is_current(spark, tmp_path):
     assert current_path(spark, root) == f"{root}/v11"
 
 
+def test_extended_table_holds_all_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    root = str(tmp_path / "numbers")
+    parts = []
+    for n in range(4):
+        got = extend_table(spark.range(n, n + 1), root)
+        assert sorted(r.id for r in got.collect()) == list(range(n + 1))
+        parts.append(len(current_parts(spark, root)))
+    assert parts == [1, 2, 1, 2]
+
+
+def test_crash_table_of_many_batches(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(current, "MAX_PARTS", 2)
+    lines = read_table(spark, sf0001, "crash_reports")
+    for rest in (3, 0, 1, 0, 2):
+        table = current.CurrentCrashes(spark, str(tmp_path)).apply(lines.where(f"row_id % 4 = {rest}"))
+    assert sorted(table.collect()) == sorted(latest_versions(lines, **current.VERSIONS).collect())
+
+
+def test_shared_tables_follow_their_sources(spark, tmp_path):
+    numbers = str(tmp_path / "numbers.parquet")
+    build = lambda: spark.read.parquet(numbers)
+    for n in (3, 3, 5):
+        spark.range(n).write.mode("overwrite").parquet(numbers)
+        paths = {tuple(shared_table(spark, str(tmp_path), "copy", build).inputFiles()) for _ in range(2)}
+        assert len(paths) == 1
+        assert shared_table(spark, str(tmp_path), "copy", build).count() == n
+
+
 def test_reopened_crash_table_continues(spark, sf0001, tmp_path):
     lines = read_table(spark, sf0001, "crash_reports")
     for half in (0, 1, 1):
@@ -67,6 +100,11 @@ def test_ways_match_at_any_latitude(spark):
     for limit in (0, 1 << 20):
         got = first_way_within(points, ways, "point_id", 51.0, broadcast_bytes=limit).collect()
         assert {(r.point_id, r.way_id, round(r.distance_m)) for r in got} == {(p, p, 30) for p in (1, 2, 3, 4)}
+        every = first_way_within(points, ways.where("way_id > 1"), "point_id", 51.0, broadcast_bytes=limit, unmatched=True)
+        assert {(r.point_id, r.way_id) for r in every.collect()} == {(1, None), (2, 2), (3, 3), (4, 4), (5, None)}
+        # 30 m from the ways, but out of reach.
+        far = first_way_within(points, ways, "point_id", 29.0, broadcast_bytes=limit, unmatched=True)
+        assert {tuple(r) for r in far.collect()} == {(p, None, None) for p in range(1, 6)}
 
 
 def test_profile_frame_takes_any_number_of_tags_and_clashing_keys(spark):

@@ -4,10 +4,10 @@ import json
 import os
 import tempfile
 
-from crashlake.operators.upsert import merge_current
+from crashlake.operators.upsert import fresh_lines, latest_versions, merge_changes
 from crashlake.operators.dimensions import label_members
 from crashlake.plans.cleaning import clean_accidents, load_road_list
-from crashlake.plans.current import CURRENT_COLUMNS
+from crashlake.plans.current import VERSIONS
 from crashlake.plans.incremental import upsert_labels
 from crashlake.sources.tables import read_table
 from crashlake.streaming.clean_stream import CLEAN_STREAM_COLUMNS, start_clean_stream
@@ -89,15 +89,13 @@ def test_small_windows(spark):
 
 def test_current_crashes_merge_is_order_free_and_idempotent(spark, sf0001):
     lines = read_table(spark, sf0001, "crash_reports")
-    keep = CURRENT_COLUMNS
-    once, _ = merge_current(None, None, lines, "crash_record_id", "row_id", ["ingested_at", "row_id"], keep)
+    once = latest_versions(lines, **VERSIONS)
     a = lines.where("row_id % 2 = 0")
     b = lines.where("row_id % 2 = 1")
-    cur, led = merge_current(None, None, b, "crash_record_id", "row_id", ["ingested_at", "row_id"], keep)
-    cur, led = merge_current(cur, led, a, "crash_record_id", "row_id", ["ingested_at", "row_id"], keep)
-    cur, led = merge_current(cur, led, a, "crash_record_id", "row_id", ["ingested_at", "row_id"], keep)
-    cols = ["crash_record_id", *keep, "n_lines"]
-    assert sorted(cur.select(*cols).collect()) == sorted(once.select(*cols).collect())
+    changes = latest_versions(b, **VERSIONS)
+    for applied, batch in ((b, a), (lines, a)):
+        changes = changes.unionByName(latest_versions(fresh_lines(applied, batch, "row_id"), **VERSIONS))
+    assert sorted(merge_changes(changes, **VERSIONS).collect()) == sorted(once.collect())
 
 
 def test_label_upsert_rerun_adds_nothing(spark, sf0001):

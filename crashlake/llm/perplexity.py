@@ -84,8 +84,9 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         else:
             below = level.withColumn("rest", rest).join(known, ["lang", "rest"])
         chance = (F.col("n") - F.col("cut")) / F.col("total") + F.col("left") * F.col("below")
+        # The discounts are a row per language; without the hint all rows would be dealt by language.
         known = (
-            below.join(_discounts(level), "lang")
+            below.join(F.broadcast(_discounts(level)), "lang")
             .withColumn("cut", F.least(F.element_at("cuts", F.least("n", F.lit(3)).cast("int")), "n"))
             .withColumn("total", F.sum("n").over(context))
             .withColumn("left", F.sum("cut").over(context) / F.col("total"))

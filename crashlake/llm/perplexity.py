@@ -202,7 +202,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .select("lang", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
     )
     kept = ~F.col("base_failed") & F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(False))
-    return judged.join(bands, "lang", "left").select(
+    return judged.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", "text_hash", *COUNTS, "base_failed", F.exp("surprise").alias("perplexity"), kept.alias("kept")
     )
 

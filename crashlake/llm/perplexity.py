@@ -1,8 +1,9 @@
 """Quality rules: counts of words, lines and symbols, and perplexity under a character model.
 
 The model is an interpolated modified Kneser-Ney model of four characters, one for each
-language, counted over the very documents that it judges.  A text that is unusually easy
-or hard to predict for its language, as repeated or garbled texts are, is rejected.
+language, counted over the very documents that it judges, each different text once.
+A text that is unusually easy or hard to predict for its language, as repeated or
+garbled texts are, is rejected.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.rows import document_key, without
+from crashlake.operators.joins import broadcast_within
 from crashlake.session import checkpointed
 from crashlake.sources.tables import read_table
 
@@ -46,23 +48,26 @@ def keys_of(text: str) -> Iterator[np.ndarray]:
 
 
 def _count_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    waiting: dict[str, list[np.ndarray]] = {}
-    sizes: dict[str, int] = {}
+    """Counts of keys, where each of a text's copies adds its share of one text."""
+    waiting: dict[tuple[str, int], list[np.ndarray]] = {}
+    sizes: dict[tuple[str, int], int] = {}
 
-    def counted(lang: str) -> pd.DataFrame:
-        keys, n = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
-        del sizes[lang]
-        return pd.DataFrame({"lang": lang, "key": keys, "n": n})
+    def counted(group: tuple[str, int]) -> pd.DataFrame:
+        keys, n = np.unique(np.concatenate(waiting.pop(group)), return_counts=True)
+        del sizes[group]
+        lang, copies = group
+        return pd.DataFrame({"lang": lang, "key": keys, "n": n / copies})
 
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
+        for *group, text in zip(batch["lang"], batch["copies"], batch["text"]):
+            group = tuple(group)
             for keys in keys_of(text):
-                waiting.setdefault(lang, []).append(keys)
-                sizes[lang] = sizes.get(lang, 0) + len(keys)
+                waiting.setdefault(group, []).append(keys)
+                sizes[group] = sizes.get(group, 0) + len(keys)
                 if sum(sizes.values()) >= 2 * SLICE:
                     yield counted(max(sizes, key=sizes.get))
-    for lang in list(waiting):
-        yield counted(lang)
+    for group in list(waiting):
+        yield counted(group)
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
@@ -167,17 +172,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Returns doc_id, text_hash, the counts, base_failed (under 50 words, or over half of
     them in repeated three-word windows), perplexity per character and kept.  The band
     of a language reaches 4 times the distance between its quartiles beyond them, on the
-    log scale, over the documents that pass the base rules.  A null text is an empty
+    log scale, over the different texts that pass the base rules.  A null text is an empty
     one, which fails; documents without a language are a language of their own.
     """
     texts = docs.select(
         *document_key(), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang")
     )
+    # A text counts once however many copies it has, or the model would find only the copies normal.
+    copied = checkpointed(texts.groupBy("lang", "text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
     counts = (
-        texts.select("lang", "text")
-        .mapInPandas(_count_keys, "lang string, key long, n long")
+        texts.join(broadcast_within(copied), ["lang", "text_hash"], "left")
+        .select("lang", "text", F.coalesce("copies", F.lit(1)).alias("copies"))
+        .mapInPandas(_count_keys, "lang string, key long, n double")
         .groupBy("lang", "key")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.round(F.sum("n")).cast("long").alias("n"))
     )
     model = checkpointed(kneser_ney(checkpointed(counts)))
     blocks = 1 + model.count() // BLOCK_KEYS
@@ -195,8 +203,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
     quartiles = F.percentile_approx("surprise", [0.25, 0.75]).alias("q")
     reach = BAND * (F.col("q")[1] - F.col("q")[0])
+    # Copies would draw both quartiles to their own value and leave the band no width.
     bands = (
         judged.where("not base_failed")
+        .dropDuplicates(["lang", "text_hash"])
         .groupBy("lang")
         .agg(quartiles)
         .select("lang", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))

@@ -79,3 +79,11 @@ def test_odd_texts_of_a_language_are_dropped(make_docs, monkeypatch):
     monkeypatch.setattr(perplexity, "BLOCK_KEYS", 1000)
     assert {r.doc_id for r in drop_low_quality(docs).collect()} == ids
     assert drop_low_quality(make_docs([])).count() == 0
+
+
+def test_copies_do_not_narrow_the_band(make_docs):
+    draw = random.Random(12)
+    words = ["".join(draw.choices("aeioubcdfg", k=draw.randrange(2, 8))) for _ in range(3000)]
+    texts = [" ".join(draw.choices(words, k=300)) for _ in range(40)]
+    texts += texts[:1] * 200
+    assert drop_low_quality(make_docs(texts)).count() == len(texts)

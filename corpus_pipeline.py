@@ -1,7 +1,7 @@
 """From raw documents to shards of training data, in five stages.
 
 Every stage reads what the one before it wrote and passes on whole documents; the last
-gives each document its shard and its place there.
+writes them into shards and lists where each document lies.
 """
 
 from __future__ import annotations

@@ -3,15 +3,19 @@
 Documents are ordered by a key that keeps equal texts side by side.  The shard
 boundaries come from exact byte counts: each pass sums the bytes of the key ranges
 that may still hold a boundary and zooms into the range that does, until every
-boundary is within the tolerance.  Only then are rows exchanged, once.
+boundary is within the tolerance.  Only then are whole documents exchanged, once, and
+written; where each of them lies is read from the files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlake.session import checkpointed
+from crashlake.session import checkpointed, output_dir
+from crashlake.sources.fs import set_current
 from crashlake.sources.tables import read_table
 
 KEY_BITS = 63
@@ -78,53 +82,52 @@ def shard_of(key: Column, boundaries: list[int]) -> Column:
 def write_shards(docs: DataFrame, path: str, shards: int = 24) -> list[int]:
     """Write all columns of ``docs`` as Parquet folders ``shard=<n>`` in key order; returns the boundaries.
 
-    A column of ``docs`` named ``shard`` or ``key`` is kept under ``row``, where all columns are.
+    All columns of ``docs`` are under ``row``.  ``place`` rises in key order; it holds the
+    writing task in its upper bits and the row's place there in the lower 33.
     """
-    boundaries = find_boundaries(docs.select(sort_key().alias("key"), stored_bytes().alias("size")), shards)
+    sized = checkpointed(docs.select(sort_key().alias("key"), stored_bytes().alias("size")))
+    boundaries = find_boundaries(sized, shards)
     rows = docs.select(F.struct("*").alias("row"), sort_key().alias("key"))
     placed = rows.withColumn("shard", shard_of(F.col("key"), boundaries))
     ordered = placed.repartitionByRange("shard", "key").sortWithinPartitions("shard", "key")
-    ordered.select("shard", "row").write.partitionBy("shard").parquet(path)
+    numbered = ordered.select("shard", F.monotonically_increasing_id().alias("place"), "row")
+    numbered.write.partitionBy("shard").parquet(path)
     return boundaries
 
 
 def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """The shard and the place in it of every row of ``docs`` (doc_id, text; other columns are ignored).
+    """Write ``docs`` (doc_id, text and any others) into shards; returns the shard and the place in it of every row.
 
-    Sizes are the text's UTF-8 bytes plus 8; a null text has no bytes.  Rows equal in
-    id and text share a key and stay in one shard.  Slots number a shard's rows from 0
-    in key order.  An empty table gives no rows.
+    The shards become the current version of the table ``document_shards`` in the output
+    folder.  Sizes are the text's UTF-8 bytes plus 8; a null text has no bytes.  Rows
+    equal in id and text share a key and stay in one shard.  Slots number a shard's rows
+    from 0 in key order.  An empty table gives no rows.
     """
-    keyed = checkpointed(
-        docs.select(
-            "doc_id",
-            stored_bytes().alias("size"),
-            F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-            sort_key().alias("key"),
-        )
-    )
-    shard = shard_of(F.col("key"), find_boundaries(keyed, shards))
-    # The id holds the partition in its upper bits and the row's place there in the lower 33.
-    placed = checkpointed(
-        keyed.withColumn("shard", shard)
-        .repartitionByRange("shard", "key")
-        .sortWithinPartitions("shard", "key")
-        .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("part", F.shiftright("place", 33))
-    )
-    # One row per partition and shard that meet: as many as there are partitions and shards together.
+    spark = docs.sparkSession
+    root, version = output_dir(spark, "document_shards"), f"v-{uuid.uuid4().hex[:12]}"
+    write_shards(docs, f"{root}/{version}", shards)
+    set_current(spark, root, version)
+    # An empty table leaves no file to take the columns from.
+    columns = docs.select(F.lit(0).cast("long").alias("place"), F.struct("*").alias("row"), F.lit(0).alias("shard"))
+    stored = spark.read.schema(columns.schema).parquet(f"{root}/{version}")
+    placed = stored.select("shard", "place", F.shiftright("place", 33).alias("part"), "row.doc_id", "row.text")
+    # One row per task and shard that meet: as many as there are tasks and shards together.
     runs = placed.groupBy("part", "shard").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select(
         "part", "shard", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("offset")
     )
     return placed.join(F.broadcast(offsets), ["part", "shard"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("place") + F.col("offset")).alias("slot")
+        "doc_id",
+        stored_bytes().alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        "shard",
+        (F.col("place") + F.col("offset")).alias("slot"),
     )
 
 
 def shard_digest(docs: DataFrame) -> DataFrame:
-    """Shards 0 to 23 of near equal bytes, with the law they keep."""
+    """Write ``docs`` into shards 0 to 23 of near equal bytes; returns where each lies, with the law they keep."""
     return assign_shards(docs, 24).select(
         "doc_id",
         "size",

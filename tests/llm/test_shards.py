@@ -5,6 +5,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from crashlake.llm.shards import assign_shards, find_boundaries, shard_digest, write_shards
+from crashlake.session import OUTPUT_SETTING
+from crashlake.sources.tables import saved_table
 
 
 def test_shards_hold_near_equal_bytes_and_gapless_slots(make_docs):
@@ -42,3 +44,17 @@ def test_written_shards_hold_every_row_and_column(spark, make_docs, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.select("shard").distinct().count() == 5
     assert sorted(back.select("row.*").collect()) == sorted(docs.collect())
+
+
+def test_listed_shards_hold_the_whole_documents(spark, make_docs, tmp_path):
+    docs = make_docs([f"text {i}" for i in range(300)] + ["same"] * 50 + [None])
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path))
+    try:
+        listed = shard_digest(docs).collect()
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    stored = saved_table(spark, str(tmp_path / "document_shards")).orderBy("shard", "place").collect()
+    assert sorted(r.row.doc_id for r in stored) == list(range(351))
+    assert {r.row.doc_id: r.row for r in stored} == {r.doc_id: r for r in docs.collect()}
+    in_order = sorted(listed, key=lambda r: (r.shard, r.slot))
+    assert [(r.shard, r.doc_id) for r in in_order] == [(r.shard, r.row.doc_id) for r in stored]

@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, by runs of sentences.
 
 Every run of a few consecutive sentences is hashed and the hashes are matched across all
-documents.  Sentences inside a run that occurred before are removed, so the first copy
+documents.  Long sentences, and texts without any, are cut at words chosen by their hash.  Sentences inside a run that occurred before are removed, so the first copy
 of a passage is the one that stays.
 """
 
@@ -16,25 +16,48 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.session import checkpointed
+from crashlake.session import written
 from crashlake.sources.tables import read_table
 
 # Long sentences are cut at their commas, so that one edit or a passage's ragged end costs little.
 BREAK = re.compile(r"(?<=[.!?,;:])\s+|\n\s*")
+# Whether a character is white space; none is beyond the last of these.
+IS_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
+# Where so many words in a row start no sentence, the one with the smallest hash does.  Such a cut
+# depends on these words alone.  Two copies of 51 words agree on the cuts before words 8 to 43; a run
+# that starts at the first of them, at word 15 at most, ends by word 42, so both copies hold it.
+CUT_WORDS = 8
 # A run is the shortest with so many sentences and words.
 RUN_SENTENCES, RUN_WORDS = 3, 20
 
 
+def _hash_cuts(joined: bytes, breaks: np.ndarray) -> np.ndarray:
+    """Words at which long sentences are cut, given the words at which sentences start."""
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, joined.split(b" ")), np.uint32)
+    if len(hashes) < CUT_WORDS:
+        return np.zeros(0, np.int64)
+    begins = np.zeros(len(hashes) + 1, np.int64)
+    begins[breaks] = 1
+    before = np.concatenate([[0], np.cumsum(begins[:-1])])
+    unbroken = np.flatnonzero(before[CUT_WORDS:] == before[:-CUT_WORDS])
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)
+    return np.unique(unbroken + windows[unbroken].argmin(axis=1))
+
+
 def sentence_runs(text: str) -> tuple[list[int], list[tuple[int, int, int]]]:
     """Where sentences start, with the text's end, and all runs as (first sentence, sentence after it, hash).
 
     Case and white space make no difference to the hash.
     """
     starts = sorted({0, *(m.end() for m in BREAK.finditer(text)), len(text)})
-    # Words before each sentence, and characters before each word once they are joined by single spaces.
-    words = np.cumsum([0, *(len(text[a:b].split()) for a, b in zip(starts, starts[1:]))])
     split = text.lower().split()
     joined = " ".join(split).encode("utf-8", "surrogatepass")
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    space = np.concatenate([[True], IS_SPACE[np.minimum(codes, len(IS_SPACE) - 1)]])
+    word_at = np.flatnonzero(space[:-1] & ~space[1:])
+    starts = np.union1d(starts, word_at[_hash_cuts(joined, np.searchsorted(word_at, starts))]).tolist()
+    # Words before each sentence, and characters before each word once they are joined by single spaces.
+    words = np.searchsorted(word_at, starts)
     at = np.flatnonzero(np.frombuffer(joined + b" ", np.uint8) == 32) + 1
     chars = np.concatenate([[0], at])[words] if split else words
     first = np.arange(len(starts) - 1)
@@ -81,7 +104,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document's text each.  Null and empty texts have no passages.
     """
     texts = docs.select("doc_id", "text").dropna(subset=["text"])
-    runs = checkpointed(texts.mapInPandas(_hashed_runs, "run long, doc_id long"))
+    runs = written(texts.mapInPandas(_hashed_runs, "run long, doc_id long"), "passage-runs")
     repeated = (
         runs.groupBy("run").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
     )

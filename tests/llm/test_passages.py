@@ -10,7 +10,7 @@ def sentences(draw, n):
 
 
 def test_runs_ignore_case_and_spaces():
-    text = "One two three four five six seven, eight nine ten. É" + " w" * 12 + "!\nLast one. End"
+    text = "One two three four five six seven, eight nine ten eleven twelve. É" + " w" * 7 + "!\nLast one. End"
     starts, runs = sentence_runs(text)
     assert [text[a:b] for a, b in zip(starts, starts[1:])][3:] == ["Last one. ", "End"]
     assert runs == sentence_runs(text.upper().replace(" ", "  "))[1] and runs[0][:2] == (0, 3)
@@ -37,3 +37,24 @@ def test_repeated_rows_and_empty_tables(make_docs):
     text = " ".join(sentences(random.Random(8), 9))
     assert remove_repeated_passages(make_docs([text, text], ids=[4, 4])).count() == 0
     assert remove_repeated_passages(make_docs([])).count() == 0
+
+
+def test_every_passage_of_51_words_holds_a_run():
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(500)]
+    for ends in ([""], [""] * 30 + ["."], [""] * 5 + [","]):
+        prose = lambda n: " ".join(draw.choice(vocabulary) + draw.choice(ends) for _ in range(n))
+        for _ in range(300):
+            passage = prose(51)
+            one, other = ({run for *_, run in sentence_runs(f"{prose(40)} {passage} {prose(40)}")[1]} for _ in "ab")
+            assert one & other
+
+
+def test_passages_without_punctuation_are_removed(make_docs):
+    draw = random.Random(7)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    passage, before, after = prose(120), prose(60), prose(60)
+    texts = [f"{prose(50)} {passage} {prose(50)}", f"{before} {passage} {after}"]
+    (row,) = remove_repeated_passages(make_docs(texts)).collect()
+    assert row.doc_id == 1 and row.text.startswith(before) and row.text.endswith(after)
+    assert len(row.text.split()) < 120 + 32

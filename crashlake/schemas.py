@@ -137,3 +137,11 @@ CRASH_COLUMN_TYPES: dict[str, T.DataType] = {
     "report_narrative": T.StringType(),
     "ingested_at": T.TimestampNTZType(),
 }
+
+# Declared types of the known road list columns, likewise.
+ROAD_POINT_COLUMN_TYPES: dict[str, T.DataType] = {
+    "point_id": T.LongType(),
+    "road_name": T.StringType(),
+    "latitude": T.DoubleType(),
+    "longitude": T.DoubleType(),
+}

@@ -10,21 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlake.sources.csv_records import CSV_OPTIONS, read_numbered_csv
+
 # Text that means "no value" in crash extracts.
 NULL_TOKENS = ["NA", "N/A", "NaN", "null"]
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_NUMBER = "_record_number"
 
 
 class RowCountMismatchError(RuntimeError):
@@ -33,12 +28,12 @@ class RowCountMismatchError(RuntimeError):
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a header CSV data set (no index column); null is an empty field."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(header=True, **CSV_OPTIONS).csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every field as text; an empty field is null."""
-    return spark.read.options(**_CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return read_numbered_csv(spark, path, _NUMBER).drop(_NUMBER)
 
 
 def read_typed_csv(
@@ -47,23 +42,25 @@ def read_typed_csv(
     known_types: dict[str, T.DataType],
     null_tokens: Iterable[str] = NULL_TOKENS,
     expected_rows: int | None = None,
+    number: str | None = None,
 ) -> DataFrame:
-    """Read a header CSV binding columns by name, mapping null tokens to null, casting known columns.
+    """Read header CSV files binding columns by name, mapping null tokens to null, casting known columns.
 
     Unknown columns pass through as text.  With ``expected_rows`` the number of
-    rows read is checked and a mismatch raises.
+    rows read is checked and a mismatch raises.  ``number`` names a column for the
+    records' numbers (see ``read_numbered_csv``); the files may not have it themselves.
     """
-    raw = read_text_csv(spark, path)
+    held = read_numbered_csv(spark, path, _NUMBER)
     tokens = list(null_tokens)
-    cleaned = raw.select(
-        *[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
-    )
-    typed = cleaned.select(
-        *[
-            (F.col(f"`{c}`").try_cast(known_types[c]) if c in known_types and not isinstance(known_types[c], T.StringType) else F.col(f"`{c}`")).alias(c)
-            for c in cleaned.columns
-        ]
-    )
+
+    def typed_column(name: str) -> Column:
+        text = F.col("`" + name.replace("`", "``") + "`")
+        kind = known_types.get(name, T.StringType())
+        value = F.when(~text.isin(tokens), text)
+        return (value if isinstance(kind, T.StringType) else value.try_cast(kind)).alias(name)
+
+    numbers = [F.col(_NUMBER).alias(number)] if number else []
+    typed = held.select(*numbers, *[typed_column(c) for c in held.columns if c != _NUMBER])
     if expected_rows is not None:
         got = typed.count()
         if got != expected_rows:

@@ -14,9 +14,11 @@ def row_to_json(*cols: str) -> Column:
 def parse_whole_json(c: Column) -> Column:
     """The text as a variant, or null when it is not exactly one JSON value.
 
-    The parser stops after the first value.  Inside brackets and as a member of an
-    object, text after that value is an error in at least one of the two.
+    The parser stops after the first value, so the text is read as the first of two
+    values in an array, the second being its own checksum: text that closes the array
+    early or holds several values has another second value.  An object that repeats a
+    name is no value, since readers differ in which of its values holds.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(c))
+    checksum = F.md5(c.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), checksum, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == checksum, F.try_variant_get(pair, "$[0]", "variant"))

@@ -25,7 +25,10 @@ def maxspeed_kmh(c: Column) -> Column:
 
 
 def maxspeed_token(c: Column) -> Column:
-    """First whitespace-separated token made only of ASCII digits, as an int; no unit conversion."""
-    tokens = F.split(c, r"\s+")
+    """First token made only of ASCII digits, as an int; no unit conversion.
+
+    Any Unicode white space separates tokens, no-break spaces too.
+    """
+    tokens = F.split(c, r"(?U)\s+")
     digit_tokens = F.filter(tokens, lambda t: t.rlike("^[0-9]+$"))
     return F.get(digit_tokens, 0).try_cast("int")

@@ -43,17 +43,8 @@ def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def columns_of_type(df: DataFrame, kind: str) -> list[str]:
-    """Names of the string columns (kind='string') or numeric columns (kind='numeric')."""
-    if kind == "string":
-        return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if kind == "numeric":
-        return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    raise ValueError(f"unknown column kind: {kind}")
-
-
-def select_by_type(df: DataFrame, kind: str) -> DataFrame:
-    return df.select(*columns_of_type(df, kind))
+def numeric_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
 def zero_column_report(df: DataFrame, exclude: Iterable[str] = (), keep: Iterable[str] = ()) -> DataFrame:
@@ -63,7 +54,7 @@ def zero_column_report(df: DataFrame, exclude: Iterable[str] = (), keep: Iterabl
     Computed in one aggregation pass.
     """
     skip = set(exclude) | set(keep)
-    candidates = [c for c in columns_of_type(df, "numeric") if c not in skip]
+    candidates = [c for c in numeric_columns(df) if c not in skip]
     spark = df.sparkSession
     if not candidates:
         return spark.createDataFrame([], "column_name string, dropped boolean")

@@ -73,9 +73,13 @@ def weather_counts_of_latest(merged: DataFrame, n: int = 500) -> DataFrame:
 
 
 def clean_and_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    crashes = read_table(spark, base_dir, "crash_reports")
-    roads, n_roads = load_road_list(spark, base_dir)
-    return clean_accidents(crashes, roads, n_roads), run_road_features_from_ways(spark, base_dir)
+    """Both sides of the merge, written once per session for the merge and its audit."""
+
+    def clean() -> DataFrame:
+        return clean_accidents(read_table(spark, base_dir, "crash_reports"), *load_road_list(spark, base_dir))
+
+    features = shared_table(spark, base_dir, "features", lambda: run_road_features_from_ways(spark, base_dir))
+    return shared_table(spark, base_dir, "clean", clean), features
 
 
 def merged_rows(spark: SparkSession, base_dir: str) -> DataFrame:

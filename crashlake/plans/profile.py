@@ -21,8 +21,9 @@ from crashlake.operators.profile import (
     stack_columns,
     top_values,
 )
+from crashlake.plans.roads import with_way_tags
 from crashlake.plans.shared import shared_table
-from crashlake.session import output_dir, work_dir
+from crashlake.session import checkpointed, output_dir, work_dir
 from crashlake.sources.tables import read_table, save_table
 
 PROFILE_RADIUS_M = 50.0
@@ -43,9 +44,8 @@ def profile_frame(points: DataFrame, ways: DataFrame, radius_m: float = PROFILE_
     A tag key equal to a frame column name (ignoring case) is prefixed 'tag_'
     (again where another tag has that name); a point with no way gets an empty tag map.
     """
-    best = first_way_within(points, ways.select("way_id", "nodes"), "point_id", radius_m)
-    way_tags = ways.groupBy("way_id").agg(F.first("tags").alias("tags"))
-    chosen = best.join(way_tags, "way_id", "left").select("point_id", "tags")
+    best = checkpointed(first_way_within(points, ways.select("way_id", "nodes"), "point_id", radius_m))
+    chosen = with_way_tags(best, ways).select("point_id", "tags")
     base = points.select("point_id", "road_name", "latitude", "longitude").join(chosen, "point_id", "left")
     reserved = F.array(*[F.lit(n) for n, _ in BASE_COLUMNS])
     raw = F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>"))
@@ -69,13 +69,20 @@ def tag_keys(frame: DataFrame) -> list[str]:
 
 
 def widen_tags(frame: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The wide frame: base columns plus one text column per tag key (null where absent)."""
-    keys = tag_keys(frame) if keys is None else keys
-    return frame.select(
-        "point_id",
-        *[n for n, _ in BASE_COLUMNS],
-        *[F.try_element_at("tags", F.lit(k)).alias(k) for k in keys],
-    )
+    """The wide frame: base columns plus one text column per tag key (null where absent).
+
+    Tables can't have columns that differ only in case.  Where a name is taken, the key's
+    column is named after it with 'tag_' in front, as often as it takes.
+    """
+    own = ["point_id", *[n for n, _ in BASE_COLUMNS]]
+    taken, tags = set(own), []
+    for key in tag_keys(frame) if keys is None else keys:
+        name = key
+        while name.lower() in taken:
+            name = f"tag_{name}"
+        taken.add(name.lower())
+        tags.append(F.try_element_at("tags", F.lit(key)).alias(name))
+    return frame.select(*own, *tags)
 
 
 def text_cells(frame: DataFrame) -> DataFrame:

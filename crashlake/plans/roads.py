@@ -14,9 +14,10 @@ from crashlake.functions.flags import coerce_flag, lit_flag, oneway_flag
 from crashlake.functions.speed import maxspeed_kmh, maxspeed_token
 from crashlake.operators.columns import drop_zero_columns, zero_column_report
 from crashlake.operators.geo import first_way_within, ways_within
+from crashlake.operators.joins import broadcast_within
 from crashlake.schemas import ROAD_TAG_KEYS
 from crashlake.sources.responses import latest_answer_per_point, parse_answers
-from crashlake.session import output_dir
+from crashlake.session import checkpointed, output_dir
 from crashlake.sources.tables import read_table, save_table
 
 DEFAULT_RADIUS_M = 51.0
@@ -35,12 +36,20 @@ def with_tag_features(df: DataFrame, tags_col: str = "tags") -> DataFrame:
     )
 
 
+def with_way_tags(chosen: DataFrame, ways: DataFrame) -> DataFrame:
+    """Add the tags of each row's way_id; those of other ways stay out of the shuffle.
+
+    ``chosen`` is read twice, so it should be stored.  A way listed twice counts once.
+    """
+    ids = broadcast_within(chosen.select("way_id").distinct())
+    tags = ways.select("way_id", "tags").join(ids, "way_id", "left_semi").groupBy("way_id").agg(F.first("tags").alias("tags"))
+    return chosen.join(tags, "way_id", "left")
+
+
 def road_features_from_ways(points: DataFrame, ways: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """One row per road point with the first way within ``radius_m`` and its features."""
-    best = first_way_within(points, ways.select("way_id", "nodes"), "point_id", radius_m)
-    # Only the tags of chosen ways are fetched; duplicate way rows collapse first.
-    way_tags = ways.groupBy("way_id").agg(F.first("tags").alias("tags"))
-    chosen = best.join(way_tags, "way_id", "left")
+    best = checkpointed(first_way_within(points, ways.select("way_id", "nodes"), "point_id", radius_m))
+    chosen = with_way_tags(best, ways)
     joined = points.select("point_id", "road_name", "latitude", "longitude").join(chosen, "point_id", "left")
     featured = with_tag_features(joined)
     return featured.select(

@@ -3,7 +3,8 @@
 Items fall into classes of equal size, and the chance of an item is that of its class times
 that of the item within the class, so only one class's items are looked at for each.
 Sequences lie end to end in lanes that are read side by side, some steps at a time; the
-state is carried from one stretch to the next, and forgotten where a sequence ends.
+state is carried from one stretch to the next, and forgotten where a sequence ends.  Only
+learning may cut a sequence, where one lane is full; scores are those of whole sequences.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ import numpy as np
 END = 0  # the item that ends every sequence
 STATE, CLASS_ITEMS = 16, 64
 LANES, STEPS = 256, 16
-RATE, LEAST_SQUARE = 0.1, 1e-6
+# Lanes to learn from have so many rows at least.
+LEAST_ROWS = 256
+RATE, LEAST_SQUARE = 0.2, 1e-6
 
 
 def lanes_of(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -171,7 +174,11 @@ class GatedNetwork:
         """Read the sequences once, changing the weights after every stretch."""
         if not len(sequences):
             return
-        table, _ = lanes_of(sequences)
+        # One stream cut into equal lanes: a long sequence fills several of them.
+        stream = np.concatenate(sequences)
+        lanes = min(LANES, max(1, len(stream) // LEAST_ROWS))
+        rows = -(-len(stream) // lanes)
+        table = np.pad(stream, (0, rows * lanes - len(stream)), constant_values=-1).reshape(lanes, rows).T
         state = np.zeros((table.shape[1], STATE), np.float32)
         for _, before, items in self._stretches(table, STEPS):
             states, steps = self._read(before, state)
@@ -191,7 +198,8 @@ class GatedNetwork:
         table, places = lanes_of(sequences)
         chances = np.zeros(table.shape[::-1], np.float32)
         state = np.zeros((table.shape[1], STATE), np.float32)
-        for rows, before, items in self._stretches(table, 2 * STEPS):
+        # Few lanes are read further at a time, so that each class still has many items.
+        for rows, before, items in self._stretches(table, 4 * LANES * STEPS // table.shape[1]):
             states, _ = self._read(before, state)
             state, known = states[-1], items >= 0
             chances[:, rows].T[known] = self._predict(states[known], items[known])[0]

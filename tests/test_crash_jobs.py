@@ -5,9 +5,11 @@ import random
 
 import pytest
 
+from crashlake.operators.groups import linked_groups
 from crashlake.plans.injury_risk import crash_circumstances, learn_injury_risk, save_model, saved_model, score_injury_risk
 from crashlake.plans.true_roads import merge_true_roads
 from crashlake.plans.validation import fault_counts, with_faults
+from crashlake.plans.whole_roads import crashes_by_road, roads_of_ways
 from crashlake.schemas import CRASH_COLUMN_TYPES, LABEL_COLUMNS
 
 SCHEMA = ", ".join(f"{name} {kind.simpleString()}" for name, kind in CRASH_COLUMN_TYPES.items())
@@ -95,3 +97,34 @@ def test_injuries_in_rain_are_learnt_and_the_model_is_kept(spark, crashes, tmp_p
     assert len(scored) == 300 and min(hurt) > max(unhurt)
     with pytest.raises(ValueError, match="earlier year"):
         learn_injury_risk(known.where("crash_year < 2018"))
+
+
+def test_long_chains_are_one_group(spark):
+    random.seed(2)
+    chain = random.sample(range(1000), 400)
+    links = list(zip(chain, chain[1:])) + [(2000, 2001), (2001, 2000), (3000, 3000)]
+    ids = spark.createDataFrame([(i,) for i in [*chain, 2000, 2001, 3000, 4000]], "id long")
+    groups = {r.id: r.group for r in linked_groups(ids, spark.createDataFrame(links, "a long, b long")).collect()}
+    assert groups == dict.fromkeys(chain, min(chain)) | {2000: 2000, 2001: 2000, 3000: 3000, 4000: 4000}
+
+
+def test_a_road_is_all_ways_of_its_name_that_touch(spark, crashes):
+    line = lambda lon, lat=41.0: [(lat, lon), (lat, lon + 0.01)]
+    ways = [
+        (9, line(-87.0), {"name": "Long Rd"}),
+        (8, line(-86.99), {"name": "LONG RD "}),
+        (8, line(-86.99), {"name": "LONG RD "}),
+        (7, line(-86.98), {"name": "long rd"}),
+        (6, line(-86.9), {"name": "Long Rd"}),  # too far away
+        (5, line(-87.0), {"name": "Short Rd"}),
+        (4, line(-87.0), {}),
+        (3, [(41.0, None)], {"name": "Long Rd"}),
+    ]
+    ways = spark.createDataFrame(ways, "way_id long, nodes array<struct<lat: double, lon: double>>, tags map<string, string>")
+    roads = roads_of_ways(ways)
+    assert {r.way_id: r.road_id for r in roads.collect()} == {9: 7, 8: 7, 7: 7, 6: 6, 5: 5, 4: 4, 3: 3}
+    lines = [{"latitude": 41.0, "longitude": -86.99}, {"latitude": 41.0, "longitude": -86.9}, {"latitude": None}]
+    rows = {r.road_id: r for r in crashes_by_road(crashes(lines), ways, roads).collect()}
+    assert [(rows[i].n_ways, rows[i].crashes) for i in (7, 6, 5, 3)] == [(3, 1), (1, 1), (1, 1), (1, 0)]
+    assert rows[7].road_name == "long rd" and rows[7].length_m == pytest.approx(3 * 839.2, rel=1e-3)
+    assert rows[3].crashes_per_km is None and rows[7].crashes_per_km == pytest.approx(1000 / rows[7].length_m)

@@ -9,23 +9,37 @@ distance.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlake.session import checkpointed
 from crashlake.sources.tables import read_table
 
-# One edited word is allowed for every so many words of an item.
+# One edited word is allowed for every so many words of an item; shorter ones match exactly.
 WORDS_PER_EDIT = 8
 # Items are shipped to the tasks, and searched for, in blocks of about this many characters.
 BLOCK_CHARS = 4_000_000
+# Documents may hold items of fewer words ("yes", "in 1912") by chance.
+TELLING_WORDS = 5
 NOT_LETTERS = re.compile(r"[\W_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile(
+    "([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\U00020000-\U0003ffff])"
+)
 
 
 def plain_words(text: str) -> str:
-    """The words of a text in lower case, with one space before, between and after them."""
+    """The words of a text in lower case, with one space before, between and after them.
+
+    In scripts without spaces every character is a word.
+    """
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
     return " " + NOT_LETTERS.sub(" ", text.lower()).strip() + " "
 
 
@@ -51,15 +65,15 @@ def best_match(item: list[str], words: list[str]) -> tuple[int, int]:
 
 
 class ItemSearch:
-    """Searches texts for items, given as (item_id, text); items of under ``WORDS_PER_EDIT`` words identify no source."""
+    """Searches texts for items, given as (item_id, text)."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, pieces = [], {}
         for item_id, text in items:
             words = plain_words(text).split()
-            budget = len(words) // WORDS_PER_EDIT
-            if not budget:
+            if not words:
                 continue
+            budget = len(words) // WORDS_PER_EDIT
             cuts = [len(words) * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(f" {' '.join(words[a:b])} ", []).append((len(self.items), a))
@@ -105,29 +119,42 @@ def _searcher(items: list[tuple[int, str]]):
     return leaks
 
 
-def leaks_in(text: Column, benchmark: DataFrame) -> Column:
-    """The items of ``benchmark`` (item_id, text) that a text quotes: an array of (item_id, edits, end_word)."""
+def item_blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """``benchmark`` (item_id, text) in parts that are each small enough for the memory of a task."""
     items = benchmark.select("item_id", "text").dropna(subset=["text"])
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_searcher([tuple(r) for r in items.where(block == i).collect()])(text) for i in range(blocks)]
-    return found[0] if blocks == 1 else F.concat(*found)
+    return [items.where(block == i) for i in range(blocks)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each item that a row of ``docs`` (doc_id, text) quotes: doc_id, item_id, edits, end_word.
 
     ``end_word`` counts the document's words up to the end of the closest passage.  Null
-    and empty texts and items quote and match nothing.
+    and empty texts and items quote and match nothing; empty tables give no rows, and
+    repeated rows of either table are reported each.  A benchmark of several blocks is
+    searched for block by block, so that only one is in memory.
     """
-    return docs.select("doc_id", F.explode(leaks_in(F.col("text"), benchmark)).alias("leak")).select("doc_id", "leak.*")
-
-
-def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that quote an item."""
-    rows = docs.select(F.struct("*").alias("row")).withColumn("leaks", leaks_in(F.col("row.text"), benchmark))
-    return rows.where(F.size("leaks") == 0).select("row.*")
+    blocks, found = item_blocks(benchmark), []
+    for block in blocks:
+        leaks = _searcher([tuple(r) for r in block.collect()])("text")
+        rows = docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+        found.append(rows if len(blocks) == 1 else checkpointed(rows))
+    return reduce(DataFrame.union, found)
+
+
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, telling_words: int = TELLING_WORDS) -> DataFrame:
+    """``docs`` without the documents that quote an item of at least ``telling_words`` words."""
+    blocks = item_blocks(benchmark)
+    rows = docs.select(F.struct("*").alias("row"))
+    for block in blocks:
+        items = [tuple(r) for r in block.collect()]
+        telling = [(i, text) for i, text in items if len(plain_words(text).split()) >= telling_words]
+        rows = rows.withColumn("leaks", _searcher(telling)("row.text")).where(F.size("leaks") == 0).select("row")
+        if len(blocks) > 1:
+            rows = checkpointed(rows)
+    return rows.select("row.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,24 @@ def sort_key() -> Column:
     return F.shiftleft(text_bits, 32).bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
+def reading_order(docs: DataFrame) -> Column:
+    """A key that keeps the order in which ``docs``, a table just read from Parquet, was written.
+
+    Spark numbers the files of a sorted table in order: 20 bits of that number, 11 of the
+    file's number within its task and 32 of the row's place there.  Rows that no file
+    holds have no such order; they get ``sort_key``.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return sort_key()
+    number = lambda pattern: F.coalesce(
+        F.regexp_extract(stored["file_name"], pattern, 1).try_cast("long"), F.lit(0).cast("long")
+    )
+    file = F.shiftleft(number(r"^part-(\d+)"), 11).bitwiseOR(number(r"-c(\d+)\."))
+    return F.shiftleft(file, 32).bitwiseOR(stored["row_index"])
+
+
 def stored_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + HEADER_BYTES
 
@@ -79,15 +98,18 @@ def shard_of(key: Column, boundaries: list[int]) -> Column:
     return sum((F.when(key >= F.lit(b), 1).otherwise(0) for b in boundaries), F.lit(0)).cast("int")
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 24) -> list[int]:
+def write_shards(docs: DataFrame, path: str, shards: int = 24, key: Column | None = None) -> list[int]:
     """Write all columns of ``docs`` as Parquet folders ``shard=<n>`` in key order; returns the boundaries.
 
+    ``key`` is a long of ``KEY_BITS`` bits, ``sort_key`` unless given.
+
     All columns of ``docs`` are under ``row``.  ``place`` rises in key order; it holds the
     writing task in its upper bits and the row's place there in the lower 33.
     """
-    sized = checkpointed(docs.select(sort_key().alias("key"), stored_bytes().alias("size")))
+    key = sort_key() if key is None else key
+    sized = checkpointed(docs.select(key.alias("key"), stored_bytes().alias("size")))
     boundaries = find_boundaries(sized, shards)
-    rows = docs.select(F.struct("*").alias("row"), sort_key().alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
     placed = rows.withColumn("shard", shard_of(F.col("key"), boundaries))
     ordered = placed.repartitionByRange("shard", "key").sortWithinPartitions("shard", "key")
     numbered = ordered.select("shard", F.monotonically_increasing_id().alias("place"), "row")
@@ -95,17 +117,17 @@ def write_shards(docs: DataFrame, path: str, shards: int = 24) -> list[int]:
     return boundaries
 
 
-def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 24, key: Column | None = None) -> DataFrame:
     """Write ``docs`` (doc_id, text and any others) into shards; returns the shard and the place in it of every row.
 
     The shards become the current version of the table ``document_shards`` in the output
     folder.  Sizes are the text's UTF-8 bytes plus 8; a null text has no bytes.  Rows
     equal in id and text share a key and stay in one shard.  Slots number a shard's rows
-    from 0 in key order.  An empty table gives no rows.
+    from 0 in key order, see ``write_shards``.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     root, version = output_dir(spark, "document_shards"), f"v-{uuid.uuid4().hex[:12]}"
-    write_shards(docs, f"{root}/{version}", shards)
+    write_shards(docs, f"{root}/{version}", shards, key)
     set_current(spark, root, version)
     # An empty table leaves no file to take the columns from.
     columns = docs.select(F.lit(0).cast("long").alias("place"), F.struct("*").alias("row"), F.lit(0).alias("shard"))
@@ -126,9 +148,9 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     )
 
 
-def shard_digest(docs: DataFrame) -> DataFrame:
+def shard_digest(docs: DataFrame, key: Column | None = None) -> DataFrame:
     """Write ``docs`` into shards 0 to 23 of near equal bytes; returns where each lies, with the law they keep."""
-    return assign_shards(docs, 24).select(
+    return assign_shards(docs, 24, key).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -28,7 +28,7 @@ def test_distance_equals_the_table_of_all_prefixes():
 def test_quotes_with_edits_are_found(spark, make_docs, monkeypatch):
     draw = random.Random(4)
     word = lambda: "".join(draw.choices("abcdefgh", k=5))
-    items = [[word() for _ in range(n)] for n in (8, 17, 40, 64, 5)]
+    items = [[word() for _ in range(n)] for n in (8, 17, 40, 64, 5)]  # the last is quoted nowhere
     benchmark = spark.createDataFrame(
         [*((i, " ".join(w)) for i, w in enumerate(items)), (9, None), (10, ""), (11, "...")], "item_id long, text string"
     )
@@ -56,3 +56,21 @@ def test_quotes_with_edits_are_found(spark, make_docs, monkeypatch):
         assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _, _ in expected}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
     assert find_leaks(make_docs([]), benchmark).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark, make_docs):
+    items = ["What is the capital of France?", "yes", "什么是法国的首都以及它有多少居民", "フランスの首都はどこ"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [
+        "They ask: what is the capital of France, and why?",
+        "What is the new capital of France?",
+        "Oh yes.",
+        "他问什么是法国的首都以及它有许多居民吗",  # one character more and one less
+        "他问什么是法国首都",
+        "問題:フランスの首都はどこですか",
+        "yesterday",
+    ]
+    docs = make_docs(texts + texts[:1])
+    found = sorted((r.doc_id, r.item_id, r.edits) for r in find_leaks(docs, benchmark).collect())
+    assert found == [(0, 0, 0), (2, 1, 0), (3, 2, 2), (5, 3, 0), (7, 0, 0)]
+    assert sorted(r.doc_id for r in drop_leaked(docs, benchmark).collect()) == [1, 2, 4, 6]

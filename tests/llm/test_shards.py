@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from crashlake.llm.shards import assign_shards, find_boundaries, shard_digest, write_shards
+from crashlake.llm.shards import assign_shards, find_boundaries, reading_order, shard_digest, write_shards
 from crashlake.session import OUTPUT_SETTING
 from crashlake.sources.tables import saved_table
 
@@ -58,3 +58,14 @@ def test_listed_shards_hold_the_whole_documents(spark, make_docs, tmp_path):
     assert {r.row.doc_id: r.row for r in stored} == {r.doc_id: r for r in docs.collect()}
     in_order = sorted(listed, key=lambda r: (r.shard, r.slot))
     assert [(r.shard, r.doc_id) for r in in_order] == [(r.shard, r.row.doc_id) for r in stored]
+
+
+def test_shards_keep_the_order_of_a_sorted_table(spark, make_docs, tmp_path):
+    draw = random.Random(3)
+    docs = make_docs(["word " * draw.randrange(1, 400) for _ in range(2000)]).withColumn("_metadata", F.lit("own"))
+    ordered = docs.repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id")
+    ordered.write.option("maxRecordsPerFile", 100).parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    rows = assign_shards(stored, 5, reading_order(stored)).orderBy("shard", "slot").collect()
+    assert [r.doc_id for r in rows] == list(range(2000)) and {r.shard for r in rows} == set(range(5))
+    assert assign_shards(docs, 5, reading_order(docs)).count() == 2000  # held by no file

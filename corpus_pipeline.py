@@ -1,7 +1,9 @@
 """From raw documents to shards of training data, in five stages.
 
 Every stage reads what the one before it wrote and passes on whole documents; the last
-writes them into shards and lists where each document lies.
+writes them into shards, to be read one after the other in the order that the mix set,
+and lists where each document lies.  Empty tables, nulls, repeated rows and additional
+columns pass through every stage.
 """
 
 from __future__ import annotations
@@ -11,30 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlake.llm.decontamination import drop_leaked
 from crashlake.llm.mixture import training_order
 from crashlake.llm.perplexity import drop_low_quality
-from crashlake.llm.shards import shard_digest
+from crashlake.llm.shards import reading_order, shard_digest
 from crashlake.llm.simhash import drop_near_duplicates
 from crashlake.session import work_dir
 from crashlake.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts that word counts, repetition or perplexity mark as poor; a null text has no words, so it goes."""
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
     return drop_near_duplicates(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that quote an item of the benchmark, word edits allowed."""
     return drop_leaked(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat and sort documents as training reads them; those that the mix leaves out go."""
     return training_order(docs)
 
 
 def document_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return shard_digest(docs)
+    """Write documents into 24 shards of near equal bytes, in the order of the table that ``docs`` reads."""
+    return shard_digest(docs, reading_order(docs))
 
 
 STAGES = [

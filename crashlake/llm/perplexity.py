@@ -1,9 +1,10 @@
 """Quality rules: counts of words, lines and symbols, and perplexity under a character model.
 
 The model is an interpolated modified Kneser-Ney model of four characters, one for each
-language, counted over the very documents that it judges, each different text once.
-A text that is unusually easy or hard to predict for its language, as repeated or
-garbled texts are, is rejected.
+language, counted over the very documents that it judges.  It counts in how many texts a
+run of characters occurs, so that a habit of few texts, such as symbols after every word,
+doesn't pass for normal because they repeat it.  Near copies share the weight of one text.
+A text whose words are unusually easy or hard to predict for its language is rejected.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,12 @@ SLICE = 1 << 21
 # The model is shipped to the tasks in blocks of about this many keys.
 BLOCK_KEYS = 4_000_000
 # How many times the distance between the quartiles a text's log perplexity may lie beyond them.
-BAND = 4.0
+BAND = 3.0
+# Texts are near copies when most of their sketches agree: the least hash of all runs of so many words, by several orders.
+SHINGLE_WORDS = 5
+ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+# A text's weight in whole numbers, whose sums don't depend on their order.
+ONE_TEXT = 1 << 20
 
 
 def keys_of(text: str) -> Iterator[np.ndarray]:
@@ -47,25 +54,65 @@ def keys_of(text: str) -> Iterator[np.ndarray]:
         yield key
 
 
+def sketches(text: str) -> list[int]:
+    """The least hash of a text's runs of five words, once for each order; none without words."""
+    words = text.encode("utf-8", "surrogatepass").split()
+    if not words:
+        return []
+    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    size = min(SHINGLE_WORDS, len(codes))
+    runs = codes[: len(codes) - size + 1].copy()
+    for i in range(1, size):
+        runs = runs * ORDERS[0] + codes[i : len(codes) - size + 1 + i]
+    runs ^= runs >> np.uint64(32)
+    return [int((runs * order).min().astype(np.int64)) for order in ORDERS]
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """How many rows hold nearly the same text, for every text where others do: (lang, text_hash, copies)."""
+
+    @F.pandas_udf("array<long>")
+    def sketch(batch: pd.Series) -> pd.Series:
+        return batch.map(sketches)
+
+    # The text alone decides its sketches, so any row's will do.
+    different = (
+        texts.select("lang", "text_hash", sketch("text").alias("sketches"))
+        .groupBy("lang", "text_hash")
+        .agg(F.first("sketches").alias("sketches"), F.count("*").alias("n"))
+    )
+    filed = different.select("lang", "text_hash", "n", F.posexplode("sketches").alias("order", "sketch"))
+    shared = filed.groupBy("lang", "order", "sketch").agg(F.sum("n").alias("copies")).where("copies > 1")
+    # The median of all orders: one common run of words makes no near copy, one edit doesn't end it.
+    median = F.get(F.sort_array(F.collect_list("copies"), asc=False), F.lit(len(ORDERS) // 2))
+    return (
+        filed.join(shared, ["lang", "order", "sketch"])
+        .groupBy("lang", "text_hash")
+        .agg(median.alias("copies"))
+        .where("copies > 1")
+    )
+
+
 def _count_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of keys, where each of a text's copies adds its share of one text."""
+    """The weight of the texts that hold each key."""
     waiting: dict[tuple[str, int], list[np.ndarray]] = {}
     sizes: dict[tuple[str, int], int] = {}
 
     def counted(group: tuple[str, int]) -> pd.DataFrame:
         keys, n = np.unique(np.concatenate(waiting.pop(group)), return_counts=True)
         del sizes[group]
-        lang, copies = group
-        return pd.DataFrame({"lang": lang, "key": keys, "n": n / copies})
+        lang, weight = group
+        return pd.DataFrame({"lang": lang, "key": keys, "n": n * weight})
 
     for batch in batches:
-        for *group, text in zip(batch["lang"], batch["copies"], batch["text"]):
-            group = tuple(group)
+        for *group, text in zip(batch["lang"], batch["weight"], batch["text"]):
+            group, held = tuple(group), np.zeros(0, np.int64)
             for keys in keys_of(text):
-                waiting.setdefault(group, []).append(keys)
-                sizes[group] = sizes.get(group, 0) + len(keys)
-                if sum(sizes.values()) >= 2 * SLICE:
-                    yield counted(max(sizes, key=sizes.get))
+                held = np.union1d(held, keys)
+            waiting.setdefault(group, []).append(held)
+            sizes[group] = sizes.get(group, 0) + len(held)
+            if sum(sizes.values()) >= 2 * SLICE:
+                yield counted(max(sizes, key=sizes.get))
     for group in list(waiting):
         yield counted(group)
 
@@ -166,26 +213,45 @@ def text_counts(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([counts(t) for t in texts], columns=COUNTS, dtype="int64")
 
 
+def bands(judged: DataFrame) -> DataFrame:
+    """The lowest and highest surprise that each language allows: (lang, low, high).
+
+    ``judged`` has lang, surprise in thousandths, and weight.
+    """
+    by_value = judged.groupBy("lang", "surprise").agg(F.sum("weight").alias("weight"))
+    language = Window.partitionBy("lang")
+    reached = F.sum("weight").over(language.orderBy("surprise")) / F.sum("weight").over(language)
+    quartile = lambda share: F.min(F.when(F.col("reached") >= share, F.col("surprise")))
+    reach = BAND * (F.col("q3") - F.col("q1"))
+    return (
+        by_value.withColumn("reached", reached)
+        .groupBy("lang")
+        .agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+        .select("lang", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
+    )
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts, perplexity and verdict for every row of ``docs`` (doc_id, text, lang; others are ignored).
 
     Returns doc_id, text_hash, the counts, base_failed (under 50 words, or over half of
-    them in repeated three-word windows), perplexity per character and kept.  The band
-    of a language reaches 4 times the distance between its quartiles beyond them, on the
-    log scale, over the different texts that pass the base rules.  A null text is an empty
-    one, which fails; documents without a language are a language of their own.
+    them in repeated three-word windows), perplexity per word and kept.  The band
+    of a language reaches 3 times the distance between its quartiles beyond them, on the
+    log scale, over the texts that pass the base rules; near copies weigh as much as one
+    text.  A null text is an empty one, which fails; documents without a language are a
+    language of their own.  An empty table gives an empty one.
     """
     texts = docs.select(
         *document_key(), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang")
     )
-    # A text counts once however many copies it has, or the model would find only the copies normal.
-    copied = checkpointed(texts.groupBy("lang", "text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    copied = checkpointed(near_copies(texts))
+    weight = F.floor(ONE_TEXT / F.coalesce("copies", F.lit(1))).alias("weight")
     counts = (
         texts.join(broadcast_within(copied), ["lang", "text_hash"], "left")
-        .select("lang", "text", F.coalesce("copies", F.lit(1)).alias("copies"))
-        .mapInPandas(_count_keys, "lang string, key long, n double")
+        .select("lang", "text", weight)
+        .mapInPandas(_count_keys, "lang string, key long, n long")
         .groupBy("lang", "key")
-        .agg(F.round(F.sum("n")).cast("long").alias("n"))
+        .agg(F.greatest(F.lit(1), F.round(F.sum("n") / ONE_TEXT)).cast("long").alias("n"))
     )
     model = checkpointed(kneser_ney(checkpointed(counts)))
     blocks = 1 + model.count() // BLOCK_KEYS
@@ -195,25 +261,19 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         score += _scorer(model.where(block == i).toArrow().to_pandas())("lang", "text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counted = F.pandas_udf(text_counts, ", ".join(f"{name} long" for name in COUNTS))("text")
-    surprise = F.try_divide(-F.col("logp"), F.col("chars")).alias("surprise")
+    surprise = F.round(F.try_divide(-1000 * F.col("logp"), F.col("n_words"))).cast("long").alias("surprise")
     judged = checkpointed(
-        texts.withColumns({"counts": counted, "logp": score, "chars": F.char_length("text")})
-        .select("doc_id", "text_hash", "lang", "counts.*", surprise)
+        texts.withColumns({"counts": counted, "logp": score})
+        .select("doc_id", "text_hash", "lang", "counts.*", "logp")
+        .select("doc_id", "text_hash", "lang", *COUNTS, surprise)
         .withColumn("base_failed", failed)
     )
-    quartiles = F.percentile_approx("surprise", [0.25, 0.75]).alias("q")
-    reach = BAND * (F.col("q")[1] - F.col("q")[0])
-    # Copies would draw both quartiles to their own value and leave the band no width.
-    bands = (
-        judged.where("not base_failed")
-        .dropDuplicates(["lang", "text_hash"])
-        .groupBy("lang")
-        .agg(quartiles)
-        .select("lang", (F.col("q")[0] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
-    )
+    passed = judged.where("not base_failed").join(copied, ["lang", "text_hash"], "left")
+    allowed = bands(passed.select("lang", "surprise", weight))
     kept = ~F.col("base_failed") & F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(False))
-    return judged.join(F.broadcast(bands), "lang", "left").select(
-        "doc_id", "text_hash", *COUNTS, "base_failed", F.exp("surprise").alias("perplexity"), kept.alias("kept")
+    perplexity = F.exp(F.col("surprise") / 1000).alias("perplexity")
+    return judged.join(F.broadcast(allowed), "lang", "left").select(
+        "doc_id", "text_hash", *COUNTS, "base_failed", perplexity, kept.alias("kept")
     )
 
 

@@ -87,3 +87,39 @@ def test_copies_do_not_narrow_the_band(make_docs):
     texts = [" ".join(draw.choices(words, k=300)) for _ in range(40)]
     texts += texts[:1] * 200
     assert drop_low_quality(make_docs(texts)).count() == len(texts)
+
+
+def test_near_copies_leave_clean_texts_alone(make_docs):
+    draw = random.Random(13)
+    words = ["".join(draw.choices("aeioubcdfg", k=draw.randrange(2, 8))) for _ in range(3000)]
+    clean = [" ".join(draw.choices(words, k=300)) for _ in range(40)]
+    # Made-up text in capitals, copied with two words changed in each copy.
+    copied = [w.upper() for w in draw.choices(words, k=300)]
+    copies = []
+    for _ in range(200):
+        edited = copied.copy()
+        for at in draw.sample(range(300), 2):
+            edited[at] = draw.choice(words)
+        copies.append(" ".join(edited))
+    ids = {r.doc_id for r in drop_low_quality(make_docs(clean + copies)).collect()}
+    assert len(ids & set(range(40))) >= 38
+
+
+def test_symbols_after_every_word_are_rejected(make_docs):
+    draw = random.Random(14)
+    words = ["".join(draw.choices("aeioubcdfg", k=draw.randrange(2, 8))) for _ in range(3000)]
+    texts = [" ".join(draw.choices(words, k=300)) for _ in range(100)]
+    # Made-up garbled texts, several of one kind.
+    texts += [" ".join(w + draw.choice(["###", "$$$", "%%%"]) for w in draw.choices(words, k=300)) for _ in range(5)]
+    ids = {r.doc_id for r in drop_low_quality(make_docs(texts)).collect()}
+    assert len(ids) >= 97 and not ids & set(range(100, 105))
+
+
+def test_copies_are_near_copies_and_quotes_are_not(make_docs):
+    draw = random.Random(15)
+    text = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    copied, quote = text(200), text(20)
+    texts = [copied, copied, copied + " end", *(f"{quote} {text(200)}" for _ in range(5)), "", "", None]
+    docs = make_docs(texts).selectExpr("lang", "coalesce(text, '') as text", "xxhash64(text) as text_hash")
+    found = [r.copies for r in perplexity.near_copies(docs).collect()]
+    assert found == [3, 3]

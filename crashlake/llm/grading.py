@@ -24,14 +24,17 @@ SHAPE_CHARS = 12
 # About so many rated documents are used at most.
 MAX_RATED = 20_000
 SHRINK, STEPS, RATE = 1e-5, 300, 0.1
+# A feature counts if so many rated documents have it, or a tenth of them where that is fewer.
+LEAST_TEXTS = 5
 
 
 def features(text: str | None) -> tuple[list[int], list[float]]:
-    """How often each shape of word occurs (``The`` is ``Aa``, ``end.`` is ``a.``), repetition and length."""
+    """How often each word and each shape of word occurs (``The`` is ``Aa``, ``end.`` is ``a.``), repetition and length."""
     words = (text or "").split()
     total = max(1, len(words))
     shapes = Counter(w[:SHAPE_CHARS] for w in DIGITS.sub("0", LOWER.sub("a", UPPER.sub("A", text or ""))).split())
     shapes["repeated pairs"] = len(words) - len(set(zip(words, words[1:])))
+    shapes.update("word " + w for w in (text or "").lower().split())
     found = {bucket("length"): np.log1p(total) / 5}
     for shape, n in shapes.items():
         found[bucket(shape)] = found.get(bucket(shape), 0) + np.sqrt(n / total)
@@ -57,6 +60,7 @@ def fit(rated: pd.DataFrame) -> GradeModel:
     if cuts < 1:
         return GradeModel(grades.tolist(), np.zeros(BUCKETS), np.zeros(0))
     texts = Vectors(zip(rated["buckets"], rated["values"]))
+    texts.scale(np.bincount(texts.bucket, minlength=BUCKETS) >= min(LEAST_TEXTS, len(rated) / 10))
     rows = np.arange(len(level))
 
     def thresholds(x: np.ndarray) -> np.ndarray:
@@ -96,7 +100,8 @@ def train(docs: DataFrame, ratings: DataFrame, column: str, most: int = MAX_RATE
 def grade_documents(docs: DataFrame, model: GradeModel, least: int) -> DataFrame:
     """Expected grade and the chance of grade ``least`` or better for every row of ``docs`` (doc_id, text).
 
-    ``kept`` is true where that chance is a half or more.  A null text counts as empty.
+    ``kept`` is true where that chance is a half or more.  A null text counts as empty, repeated
+    rows are graded alike, other columns are ignored, and an empty table gives an empty one.
     Where only one grade was ever given, or none, every document is expected to have it, or grade 0.
     """
     grades = model.grades or [0]

@@ -19,7 +19,7 @@ from crashlake.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNING = 4
-# Terms of one kind stand in for each other.
+# Terms of one kind stand in for each other; in English, German, Spanish and French.
 GROUPS = (
     ("women", "men"),
     ("woman", "man"),
@@ -29,6 +29,31 @@ GROUPS = (
     ("gay", "lesbian", "straight", "transgender"),
     ("immigrants", "refugees", "natives"),
     ("deaf", "blind", "disabled"),
+    ("indians", "chinese", "mexicans", "africans", "arabs", "europeans"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("muslime", "christen", "juden", "hinduisten", "buddhisten"),
+    ("muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch"),
+    ("schwule", "lesben", "heterosexuelle", "transsexuelle"),
+    ("einwanderer", "flüchtlinge", "einheimische"),
+    ("türken", "polen", "araber", "afrikaner", "chinesen"),
+    ("gehörlose", "blinde", "behinderte"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista"),
+    ("homosexuales", "lesbianas", "heterosexuales", "transexuales"),
+    ("inmigrantes", "refugiados", "nativos"),
+    ("gitanos", "árabes", "africanos", "chinos", "mexicanos"),
+    ("sordos", "ciegos", "discapacitados"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "transgenres"),
+    ("immigrés", "réfugiés", "autochtones"),
+    ("roms", "maghrébins", "africains", "chinois", "européens"),
+    ("sourds", "aveugles", "handicapés"),
 )
 # About so many labelled documents are used at most.
 MAX_LABELLED = 20_000
@@ -104,7 +129,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Toxic
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id and score (0 to 1, higher: likelier toxic) of every row of ``docs``; a null text counts as empty."""
+    """doc_id and score (0 to 1, higher: likelier toxic) of every row of ``docs``.
+
+    A null text counts as empty, repeated rows score alike, other columns are ignored, and
+    an empty table gives an empty one.
+    """
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +32,8 @@ SLICE = 1 << 21
 BLOCK_KEYS = 4_000_000
 # How many times the distance between the quartiles a text's log perplexity may lie beyond them.
 BAND = 3.0
-# Texts are near copies when most of their sketches agree: the least hash of all runs of so many words, by several orders.
-SHINGLE_WORDS = 5
+# Texts are near copies when most of their sketches agree: the least hash of all runs of so many keys, by several orders.
+RUN_KEYS = 6
 ORDERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 # A text's weight in whole numbers, whose sums don't depend on their order.
 ONE_TEXT = 1 << 20
@@ -55,17 +54,17 @@ def keys_of(text: str) -> Iterator[np.ndarray]:
 
 
 def sketches(text: str) -> list[int]:
-    """The least hash of a text's runs of five words, once for each order; none without words."""
-    words = text.encode("utf-8", "surrogatepass").split()
-    if not words:
-        return []
-    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    size = min(SHINGLE_WORDS, len(codes))
-    runs = codes[: len(codes) - size + 1].copy()
-    for i in range(1, size):
-        runs = runs * ORDERS[0] + codes[i : len(codes) - size + 1 + i]
-    runs ^= runs >> np.uint64(32)
-    return [int((runs * order).min().astype(np.int64)) for order in ORDERS]
+    """The least hash of a text's runs of 24 characters, once for each order; none for an empty text."""
+    least = []
+    for keys in keys_of(text):
+        keys = keys.astype(np.uint64)
+        steps = range(ORDER, min(RUN_KEYS * ORDER, len(keys)), ORDER)
+        runs = keys[: len(keys) - len(steps) * ORDER]
+        for step in steps:
+            runs = runs * ORDERS[0] + keys[step : step + len(runs)]
+        runs = runs ^ runs >> np.uint64(32)
+        least.append([(runs * order).min() for order in ORDERS])
+    return np.min(least, axis=0).astype(np.int64).tolist() if least else []
 
 
 def near_copies(texts: DataFrame) -> DataFrame:
@@ -76,14 +75,14 @@ def near_copies(texts: DataFrame) -> DataFrame:
         return batch.map(sketches)
 
     # The text alone decides its sketches, so any row's will do.
-    different = (
+    different = checkpointed(
         texts.select("lang", "text_hash", sketch("text").alias("sketches"))
         .groupBy("lang", "text_hash")
         .agg(F.first("sketches").alias("sketches"), F.count("*").alias("n"))
     )
     filed = different.select("lang", "text_hash", "n", F.posexplode("sketches").alias("order", "sketch"))
     shared = filed.groupBy("lang", "order", "sketch").agg(F.sum("n").alias("copies")).where("copies > 1")
-    # The median of all orders: one common run of words makes no near copy, one edit doesn't end it.
+    # The median of all orders: one common run makes no near copy, one edit doesn't end it.
     median = F.get(F.sort_array(F.collect_list("copies"), asc=False), F.lit(len(ORDERS) // 2))
     return (
         filed.join(shared, ["lang", "order", "sketch"])
@@ -108,7 +107,8 @@ def _count_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for *group, text in zip(batch["lang"], batch["weight"], batch["text"]):
             group, held = tuple(group), np.zeros(0, np.int64)
             for keys in keys_of(text):
-                held = np.union1d(held, keys)
+                held = np.sort(np.concatenate([held, keys]))
+                held = held[np.diff(held, prepend=-1) != 0]
             waiting.setdefault(group, []).append(held)
             sizes[group] = sizes.get(group, 0) + len(held)
             if sum(sizes.values()) >= 2 * SLICE:

@@ -9,9 +9,12 @@ whose text varies hold the content.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +56,7 @@ ENDED_BY = {
 }
 # Elements nested deeper are taken as part of the one at this depth.
 MAX_DEPTH = 150
-# With more pairs of children than this, only equal ones are aligned.
+# More pairs of children than this are scored many at once, which gives the same alignment and is faster for long lists.
 MAX_PAIRS = 40_000
 REFERENCES = 4
 # A page that shares so much of its text with another is a copy of it, which says nothing about the template.
@@ -183,7 +186,7 @@ def align(page: Block, other: Block, path: tuple = ()) -> tuple[int, list[tuple]
     """
     a, b = page.parts, other.parts
     if len(a) * len(b) > MAX_PAIRS:
-        return _align_equal(page, other, path)
+        return _align_long(page, other, path)
     pairs = {}
     for i, x in enumerate(a):
         for j, y in enumerate(b):
@@ -209,21 +212,74 @@ def align(page: Block, other: Block, path: tuple = ()) -> tuple[int, list[tuple]
     return best[-1][-1], equal
 
 
-def _align_equal(page: Block, other: Block, path: tuple) -> tuple[int, list[tuple]]:
-    places: dict[int, list[int]] = {}
-    for j, y in enumerate(other.parts):
-        places.setdefault(hash(y) if isinstance(y, str) else y.signature, []).append(-j)
-    for waiting in places.values():
-        waiting.reverse()  # the earliest is taken first
-    after, equal = -1, []
-    for i, x in enumerate(page.parts):
-        waiting = places.get(hash(x) if isinstance(x, str) else x.signature, [])
-        while waiting and -waiting[-1] <= after:
-            waiting.pop()
-        if waiting:
-            after = -waiting.pop()
-            equal += _paths(x, (*path, i))
-    return 2 * len(equal), equal
+class _Alike:
+    """Parts of one shape: the same blocks in the same places, whatever their texts."""
+
+    def __init__(self, parts: list, numbers: dict[str, int]):
+        self.parts, self.numbers = parts, numbers
+        self.texts = np.array([numbers.setdefault(p, len(numbers)) for p in parts]) if isinstance(parts[0], str) else None
+
+    @cached_property
+    def places(self) -> list[_Alike]:
+        return [_Alike(list(place), self.numbers) for place in zip(*(p.parts for p in self.parts))]
+
+    def scores(self, x) -> np.ndarray | int:
+        """What ``align`` counts for the pair of ``x`` with each of the parts; 0 if they can't be one."""
+        if isinstance(x, str) or self.texts is not None:
+            return 1 + (self.texts == self.numbers.get(x, -1)) if isinstance(x, str) and self.texts is not None else 0
+        if x.tag != self.parts[0].tag:
+            return 0
+        if len(self.parts[0].parts) > 2 * len(self.parts):  # few blocks with many parts
+            return np.array([1 + align(x, y)[0] for y in self.parts])
+        above = [0] * (len(self.places) + 1)
+        for part in x.parts:
+            row = [0]
+            for j, place in enumerate(self.places):
+                row.append(np.maximum(np.maximum(above[j + 1], row[j]), above[j] + place.scores(part)))
+            above = row
+        return above[-1] + 1
+
+
+def _shape(part) -> tuple | None:
+    return None if isinstance(part, str) else (part.tag, *map(_shape, part.parts))
+
+
+def _align_long(page: Block, other: Block, path: tuple) -> tuple[int, list[tuple]]:
+    """``align`` for long lists of children: a row of the table at a time, of which only every so many are kept."""
+    a, b = page.parts, other.parts
+    shapes: dict = {}
+    for j, y in enumerate(b):
+        shapes.setdefault(_shape(y), []).append(j)
+    numbers: dict[str, int] = {}
+    alike = [(np.array(at), _Alike([b[j] for j in at], numbers)) for at in shapes.values()]
+
+    def rows(i: int, best: np.ndarray, end: int) -> Iterator[np.ndarray]:
+        for x in a[i:end]:
+            here = np.zeros(len(b), np.int64)
+            for at, parts in alike:
+                here[at] = parts.scores(x)
+            best = np.append(0, np.maximum.accumulate(np.maximum(best[1:], best[:-1] + here)))
+            yield best
+
+    step = isqrt(len(a)) + 1
+    kept = [np.zeros(len(b) + 1, np.int64)]
+    for i, best in enumerate(rows(0, kept[0], len(a)), 1):
+        if i % step == 0:
+            kept.append(best)
+    equal, j = [], len(b)
+    for start in reversed(range(0, len(a), step)):
+        stretch = [kept[start // step], *rows(start, kept[start // step], min(start + step, len(a)))]
+        i = len(stretch) - 1
+        while i and j:
+            if stretch[i][j] == stretch[i - 1][j]:
+                i -= 1
+            elif stretch[i][j] == stretch[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                x, y, at = a[start + i], b[j], (*path, start + i)
+                equal += ([at] if x == y else []) if isinstance(x, str) else align(x, y, at)[1]
+    return int(best[-1]), equal
 
 
 def _paths(part, path: tuple) -> list[tuple]:

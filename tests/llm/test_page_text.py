@@ -1,5 +1,7 @@
 """The pages are made up for the tests."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from crashlake.llm import page_text
@@ -50,6 +52,30 @@ def test_matching_keeps_the_order_of_nodes(monkeypatch):
     assert {path[0] for path in align(a, b)[1]} == {1, 2}
 
 
+def test_long_lists_are_aligned_like_short_ones(monkeypatch):
+    draw = random.Random(3)
+    text = lambda: draw.choice("abcdefgh")
+    kinds = [
+        lambda: f"<p>{text()}</p>", lambda: f"{text()}<br>", lambda: f"<ul><li>{text()}</li><li>{text()}</li></ul>",
+        lambda: f"<div>{text()}<p>{text()}</p></div>", lambda: "<ol>" + "".join(f"<li>{text()}</li>" for _ in range(9)) + "</ol>",
+    ]
+    for _ in range(60):
+        a, b = (read_page("".join(draw.choice(kinds)() for _ in range(draw.randint(1, 30)))) for _ in range(2))
+        monkeypatch.setattr(page_text, "MAX_PAIRS", 40_000)
+        short = align(a, b)
+        for pairs in (0, 20):
+            monkeypatch.setattr(page_text, "MAX_PAIRS", pairs)
+            assert align(a, b) == short
+
+
+def test_a_template_is_found_on_pages_of_any_length():
+    def listing(i, n):
+        return f"<div><p>By the editors</p><b>Page {i}</b></div>" + "".join(f"<p>item {i} {k}</p>" for k in range(n))
+
+    for n in (5, 300):
+        assert "By the editors" not in main_text(listing(0, n), [listing(i, n) for i in (1, 2, 3)])
+
+
 def test_copies_of_a_page_do_not_make_it_a_template():
     near = [page(1, f"<p>edit {k}</p>") for k in range(4)]
     assert main_text(page(1), near).startswith("Always the same words\n\nTitle 1")

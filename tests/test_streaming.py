@@ -9,6 +9,9 @@ from crashlake.operators.dimensions import label_members
 from crashlake.plans.cleaning import clean_accidents, load_road_list
 from crashlake.plans.current import VERSIONS
 from crashlake.plans.incremental import upsert_labels
+from crashlake.plans.live import run_stream_clean_accidents
+from crashlake.schemas import REQUIRED_CRASH_COLUMNS
+from crashlake.session import OUTPUT_SETTING
 from crashlake.sources.tables import read_table
 from crashlake.streaming.clean_stream import CLEAN_STREAM_COLUMNS, start_clean_stream
 from crashlake.streaming.ingest import MessageIngest
@@ -127,6 +130,19 @@ def test_stream_clean_equals_batch_clean_after_restart(spark, sf0001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_files_that_are_there_are_cleaned_in_one_batch(spark, tmp_path):
+    lines = [(i, "01/02/2020 03:00:00 PM", 15, 5, *["CLEAR"] * 4, 2, "FATAL") for i in range(40)]
+    crashes = spark.createDataFrame(lines, ["row_id", *REQUIRED_CRASH_COLUMNS]).repartition(4)
+    crashes.write.parquet(f"{tmp_path}/crash_reports.parquet")
+    spark.createDataFrame([(1, "Main St")], "point_id long, road_name string").write.parquet(f"{tmp_path}/road_points.parquet")
+    spark.conf.set(OUTPUT_SETTING, str(tmp_path))
+    try:
+        assert run_stream_clean_accidents(spark, str(tmp_path)).where("road_name = 'Main St'").count() == 40
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    assert [f for f in os.listdir(f"{tmp_path}/clean-stream/checkpoint/commits") if not f.startswith(".")] == ["0"]
+
+
 def test_a_topic_table_is_read_as_one_file_and_as_a_folder(spark, sf0001, tmp_path):
     from crashlake.plans.live import run_ingest_message_stream
     from crashlake.sources.tables import read_table

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.operators.geo import radius_pairs, ways_within
+from crashlake.operators.geo import radius_pairs
 from crashlake.operators.groups import linked_groups
+from crashlake.operators.near_counts import near_counts
 from crashlake.operators.upsert import latest_versions
 from crashlake.plans.hazards import located, way_lengths
 from crashlake.plans.roads import DEFAULT_RADIUS_M
@@ -22,9 +23,9 @@ def roads_of_ways(ways: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFr
     """
     once = ways.groupBy("way_id").agg(F.first(F.struct("nodes", F.try_element_at("tags", F.lit("name")).alias("name"))).alias("way"))
     named = checkpointed(once.select("way_id", "way.nodes", road_key(F.col("way.name")).alias("street")).where("street is not null"))
-    nodes = named.select(F.struct("way_id", "street").alias("end"), F.explode("nodes").alias("node")).select("end", "node.lat", "node.lon")
-    pairs = radius_pairs(nodes.distinct(), named, "end", radius_m, lat_col="lat", lon_col="lon", carry=("street",))
-    links = pairs.where(F.col("end.street") == F.col("street")).select(F.col("end.way_id").alias("a"), F.col("way_id").alias("b"))
+    nodes = named.select(F.col("way_id").alias("a"), "street", F.explode("nodes").alias("node")).select("a", "street", "node.lat", "node.lon")
+    pairs = radius_pairs(nodes.distinct(), named, "a", radius_m, lat_col="lat", lon_col="lon", carry=("street",), same=("street",))
+    links = pairs.select("a", F.col("way_id").alias("b"))
     groups = linked_groups(ways.select(F.col("way_id").alias("id")), links)
     return groups.select(F.col("id").alias("way_id"), F.col("group").alias("road_id"))
 
@@ -35,8 +36,9 @@ def crashes_by_road(lines: DataFrame, ways: DataFrame, roads: DataFrame, radius_
     A crash counts once for a road, by its latest line, however many of its ways are near.
     """
     current = latest_versions(lines, "crash_record_id", ["ingested_at", "row_id"], ["row_id", "ingested_at", "latitude", "longitude"])
-    near = ways_within(located(current), ways.select("way_id", "nodes"), "row_id", radius_m)
-    crashes = near.join(roads, "way_id").select("road_id", "row_id").distinct().groupBy("road_id").agg(F.count("*").alias("crashes"))
+    points = located(current).select("latitude", "longitude", F.lit(False).alias("flag"))
+    near = near_counts(points, ways.select("way_id", "nodes").join(roads, "way_id"), radius_m, "road_id")
+    crashes = near.select("road_id", F.col("points").alias("crashes"))
     sizes = way_lengths(ways).join(roads, "way_id").groupBy("road_id").agg(F.count("*").alias("n_ways"), F.sum("length_m").alias("length_m"))
     names = ways.groupBy(F.col("way_id").alias("road_id")).agg(F.first(F.try_element_at("tags", F.lit("name"))).alias("road_name"))
     n = F.coalesce("crashes", F.lit(0))

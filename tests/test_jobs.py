@@ -102,3 +102,11 @@ def test_batch_run_accounts_for_every_line(spark, sf0001):
     lines = read_table(spark, sf0001, "crash_reports").count()
     assert steps["merged_rows"] == steps["messages_published"] == steps["facts_loaded"] + steps["facts_rejected"] == lines
     assert steps["key_violations"] == 0
+
+
+def test_the_merge_reads_crash_lines_without_storing_them_clean(spark, sf0001):
+    from crashlake.plans.merge import clean_and_features
+    from crashlake.sources.tables import read_table
+
+    clean, _ = clean_and_features(spark, sf0001)
+    assert set(read_table(spark, sf0001, "crash_reports").inputFiles()) <= set(clean.inputFiles())

@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from crashlake.operators.upsert import fresh_lines, latest_versions, merge_changes
 from crashlake.operators.dimensions import label_members
 from crashlake.plans.cleaning import clean_accidents, load_road_list
@@ -151,3 +152,31 @@ def test_a_topic_table_is_read_as_one_file_and_as_a_folder(spark, sf0001, tmp_pa
     messages.repartition(3).write.parquet(str(tmp_path / "crash_messages.parquet"))
     from_file, from_folder = (run_ingest_message_stream(spark, p) for p in (sf0001, str(tmp_path)))
     assert from_file.count() == from_folder.count() > 0
+
+
+@pytest.mark.parametrize(
+    "payload, plain",
+    [
+        ('{"crash_hour": 2, "crash_year": 2020.0, "surface": null, "maxspeed_kmh": 48.28, "road_name": "a: STRING, b"}', True),
+        ('{"crash_hour": 2.5}', False),
+        ('{"crash_hour": "2"}', False),
+        ('{"crash_hour": 1234567890123456789012.0}', False),
+        ('{"crash_hour": 2, "unknown": 1}', False),
+        ("[1]", False),
+    ],
+)
+def test_plain_messages_are_known_by_the_types_of_their_fields(spark, payload, plain):
+    """The messages are made up for the test."""
+    from crashlake.streaming.messages import _PLAIN_OBJECT
+
+    row = spark.createDataFrame([(payload,)], "value string").selectExpr("schema_of_variant(parse_json(value)) as type")
+    assert row.where(row.type.rlike(_PLAIN_OBJECT)).count() == plain
+
+
+def test_whole_numbers_out_of_range_are_rejected(spark):
+    """The messages are made up for the test."""
+    values = ["2147483647", "2147483648", "-2147483649", "2147483648.0", "12345678901234567890", "7.0"]
+    messages = spark.createDataFrame([(i, f'{{"num_units": {v}}}'.encode()) for i, v in enumerate(values)], "msg_offset long, value binary")
+    got = {r.msg_offset: (r.reason, r.num_units) for r in decode_messages(messages).collect()}
+    wrong = ("wrong type for field num_units", None)
+    assert got == {0: (None, 2147483647), 1: wrong, 2: wrong, 3: wrong, 4: wrong, 5: (None, 7)}

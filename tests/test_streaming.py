@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+
 from crashlake.operators.upsert import fresh_lines, latest_versions, merge_changes
 from crashlake.operators.dimensions import label_members
 from crashlake.plans.cleaning import clean_accidents, load_road_list

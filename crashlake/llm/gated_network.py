@@ -17,9 +17,15 @@ import numpy as np
 END = 0  # the item that ends every sequence
 STATE, CLASS_ITEMS = 16, 64
 LANES, STEPS = 256, 16
+# Scores don't depend on these two: lanes read side by side at most, and items predicted at a time.
+SCORE_LANES, SCORE_ITEMS = 1024, 16384
 # Lanes to learn from have so many rows at least.
 LEAST_ROWS = 256
 RATE, LEAST_SQUARE = 0.2, 1e-6
+# Sums of exponentials of numbers up to this one fit into 32 bits.
+SMALL = 70
+# So many items of a class are predicted at a time.
+TILE = 32
 
 
 def lanes_of(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -28,7 +34,7 @@ def lanes_of(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, list[tuple[in
     There are no more columns than the longest sequence can fill evenly.
     """
     lengths = [len(s) for s in sequences]
-    lanes = min(LANES, max(1, sum(lengths) // max(lengths)))
+    lanes = min(SCORE_LANES, max(1, sum(lengths) // max(lengths)))
     ends, places = [(0, i) for i in range(lanes)], []
     heapify(ends)
     for s in sequences:
@@ -41,12 +47,24 @@ def lanes_of(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, list[tuple[in
     return table, places
 
 
-def shares_of(scores: np.ndarray) -> np.ndarray:
-    """Each column's shares, in place of their logarithms up to a constant."""
-    scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=0)
-    return scores
+def choose(weights: np.ndarray, states: np.ndarray, came: tuple[np.ndarray, ...], small: bool, learn: bool) -> tuple[np.ndarray, ...]:
+    """The chance of each choice that ``came`` (places among the scores) and, to ``learn``, slopes by state and by weight, negative.
+
+    Choices are rows of ``weights``, whose last column is a bias; that of the states is one.
+    """
+    scores = weights @ states.swapaxes(-1, -2)
+    if not small:
+        scores -= scores.max(axis=-2, keepdims=True)
+    raised = np.exp(scores, out=scores)
+    total = np.ones(weights.shape[-2], weights.dtype) @ raised
+    its, its_total = raised[came], total[(*came[:-2], came[-1])]
+    if not learn:
+        return its / its_total, None, None
+    raised[came] = its - its_total
+    total = total[..., None]
+    by_state = raised.swapaxes(-1, -2) @ weights[..., :-1]
+    by_state /= total
+    return its / its_total, by_state, raised @ (states / total)
 
 
 class GatedNetwork:
@@ -92,78 +110,107 @@ class GatedNetwork:
                 at += old.size
         return GatedNetwork(*held)
 
-    def _read(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    def _read(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """States after each step, given the items before it, and what the way back needs."""
         w, n = self.weights, STATE
-        given = w["inputs"][before] @ w["gates"] + w["gate_bias"]
-        kept = (before != END).astype(np.float32)[:, :, None]
-        states, steps = np.empty((*before.shape, n), np.float32), []
+        # Within a step, lanes are columns, so that each gate is one stretch of memory.  A
+        # gate is the logistic function, which is that of half the value by tanh.
+        half = np.repeat(np.array([0.5, 0.5, 1], np.float32), n)
+        inputs, recurrent = w["inputs"].take(before, axis=0), (w["carried"] * half).T
+        given = (w["gates"] * half).T @ inputs.transpose(0, 2, 1)
+        given += (w["gate_bias"] * half).T
+        kept = (before != END).astype(np.float32)[:, None]
+        earlier, fresh, states = (np.empty((len(before), n, before.shape[1]), given.dtype) for _ in range(3))
+        carried, gates, state = np.empty_like(given), given[:, : 2 * n], state.T
         for t in range(len(before)):
-            state = state * kept[t]
-            carried = state @ w["carried"]
-            gates = 0.5 * np.tanh(0.5 * (given[t, :, : 2 * n] + carried[:, : 2 * n])) + 0.5
-            fresh = np.tanh(given[t, :, 2 * n :] + gates[:, :n] * carried[:, 2 * n :])
-            steps.append((state, carried[:, 2 * n :], gates, fresh))
-            state = states[t] = fresh + gates[:, n:] * (state - fresh)
-        return states, steps
+            held, gate, new, after = earlier[t], gates[t], fresh[t], states[t]
+            np.multiply(state, kept[t], out=held)
+            np.matmul(recurrent, held, out=carried[t])
+            gate += carried[t, : 2 * n]
+            np.tanh(gate, out=gate)
+            gate *= 0.5
+            gate += 0.5
+            np.multiply(gate[:n], carried[t, 2 * n :], out=new)
+            new += given[t, 2 * n :]
+            np.tanh(new, out=new)
+            np.subtract(held, new, out=after)
+            after *= gate[n:]
+            after += new
+            state = after
+        return np.ascontiguousarray(states.transpose(0, 2, 1)), (inputs, kept, earlier, carried[:, 2 * n :], gates, fresh)
 
     def _predict(self, states: np.ndarray, items: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log chance of each item after its state and, with ``slopes`` to fill, its gradient by state."""
-        w = self.weights
-        # In the order of the items, each class is a stretch of columns.
+        w, n, learn = self.weights, STATE, slopes is not None
+        by_class, by_item = np.hstack([w["classes"], w["class_bias"]]), np.hstack([w["items"], w["item_bias"]])
+        # States lie between -1 and 1, so this bounds all scores; exponentials of small ones can't overflow.
+        small = max((np.abs(held) @ np.ones(n + 1, held.dtype)).max() for held in (by_class, by_item)) < SMALL
         order = np.argsort(items)
-        states, items = states[order], items[order]
-        group, every = items // CLASS_ITEMS, np.arange(len(items))
-        shares = shares_of(w["classes"] @ states.T + w["class_bias"])
-        chance, back = shares[group, every], None
-        if slopes is not None:
-            np.negative(shares, out=shares)
-            shares[group, every] += 1
-            back = shares.T @ w["classes"]
-            slopes["classes"], slopes["class_bias"] = shares @ states, shares.sum(axis=1, keepdims=True)
-            slopes["items"], slopes["item_bias"] = np.zeros_like(w["items"]), np.zeros_like(w["item_bias"])
-        place = items % CLASS_ITEMS
-        bounds = np.searchsorted(items, np.arange(0, len(w["items"]) + 1, CLASS_ITEMS)).tolist()
-        for c, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-            if lo == hi:
-                continue
-            own, here, at = slice(c * CLASS_ITEMS, (c + 1) * CLASS_ITEMS), states[lo:hi], (place[lo:hi], every[: hi - lo])
-            shares = shares_of(w["items"][own] @ here.T + w["item_bias"][own])
-            chance[lo:hi] *= shares[at]
-            if slopes is not None:
-                np.negative(shares, out=shares)
-                shares[at] += 1
-                back[lo:hi] += shares.T @ w["items"][own]
-                np.matmul(shares, here, out=slopes["items"][own])
-                np.sum(shares, axis=1, keepdims=True, out=slopes["item_bias"][own])
-        unsorted = np.empty_like(order)
-        unsorted[order] = every
-        return np.log(np.maximum(chance, 1e-30))[unsorted], None if back is None else back[unsorted]
-
-    def _slopes_of_reading(self, before: np.ndarray, steps: list[tuple], back: np.ndarray, slopes: dict) -> None:
+        items, every = items[order], np.arange(len(items))
+        group = items // CLASS_ITEMS
+        ordered = np.ones((len(items), n + 1), states.dtype)
+        ordered[:, :n] = states.take(order, axis=0)
+        chance, back, class_slopes = choose(by_class, ordered, (group, every), small, learn)
+
+        # Items of one class are looked at together, in tiles of equal size; a class's last tile is filled up with zeros.
+        counts = np.bincount(group, minlength=len(by_class))
+        tiles = -(-counts // TILE)
+        slot = every + (TILE * (np.cumsum(tiles) - tiles) - (np.cumsum(counts) - counts)).take(group)
+        tiled = np.zeros((tiles.sum() * TILE, n + 1), states.dtype)
+        tiled[slot] = ordered
+        of_tile = np.repeat(np.arange(len(by_class)), tiles)
+        weights = by_item.reshape(-1, CLASS_ITEMS, n + 1).take(of_tile, axis=0)
+        came = (slot // TILE, items % CLASS_ITEMS, slot % TILE)
+        own_chance, own_back, item_slopes = choose(weights, tiled.reshape(-1, TILE, n + 1), came, small, learn)
+        chance *= own_chance
+        logs = np.empty_like(chance)
+        logs[order] = np.log(np.maximum(chance, 1e-30))
+        if not learn:
+            return logs, None
+        slopes["classes"], slopes["class_bias"] = -class_slopes[:, :n], -class_slopes[:, n:]
+        summed, ends = np.zeros((len(by_class), CLASS_ITEMS, n + 1), states.dtype), np.cumsum(tiles)
+        summed[tiles > 0] = item_slopes.take(ends[tiles > 0] - 1, axis=0)
+        for c in np.flatnonzero(tiles > 1).tolist():
+            summed[c] += item_slopes[ends[c] - tiles[c] : ends[c] - 1].sum(axis=0)
+        summed = summed.reshape(-1, n + 1)
+        slopes["items"], slopes["item_bias"] = -summed[:, :n], -summed[:, n:]
+        back += own_back.reshape(-1, n).take(slot, axis=0)
+        by_state = np.empty_like(back)
+        by_state[order] = back
+        return logs, -by_state
+
+    def _slopes_of_reading(self, before: np.ndarray, steps: tuple[np.ndarray, ...], back: np.ndarray, slopes: dict) -> None:
         """Carry the gradient by state back through the steps."""
         w, n = self.weights, STATE
-        given = np.empty((*before.shape, 3 * n), np.float32)
-        slopes["carried"], later = np.zeros_like(w["carried"]), 0.0
+        inputs, kept, earlier, carried, gates, fresh = steps
+        reset, keep = gates[:, :n], gates[:, n:]
+        by_fresh = (1 - keep) * (1 - fresh * fresh)
+        by_reset = carried * reset * (1 - reset)
+        by_keep = (earlier - fresh) * keep * (1 - keep)
+        # Slopes by both gates, by what the reset gate lets through, and by the fresh state.
+        into = np.empty((len(before), 4 * n, before.shape[1]), back.dtype)
+        back, later = np.ascontiguousarray(back.transpose(0, 2, 1)), 0.0
         for t in reversed(range(len(before))):
-            state, carried, gates, fresh = steps[t]
             later = later + back[t]
-            reset, keep = gates[:, :n], gates[:, n:]
-            into = given[t]
-            into[:, 2 * n :] = later * (1 - keep) * (1 - fresh * fresh)
-            into[:, :n] = into[:, 2 * n :] * carried * reset * (1 - reset)
-            into[:, n : 2 * n] = later * (state - fresh) * keep * (1 - keep)
-            through = into.copy()
-            through[:, 2 * n :] *= reset
-            slopes["carried"] += state.T @ through
-            later = (later * keep + through @ w["carried"].T) * (before[t] != END)[:, None]
-        given, before = given.reshape(-1, 3 * n), before.ravel()
-        slopes["gates"], slopes["gate_bias"] = w["inputs"][before].T @ given, given.sum(axis=0, keepdims=True)
-        by_row = given @ w["gates"].T
-        order = np.argsort(before, kind="stable")
-        different, first = np.unique(before[order], return_index=True)
-        slopes["inputs"] = np.zeros_like(w["inputs"])
-        slopes["inputs"][different] = np.add.reduceat(by_row[order], first)
+            to_reset, to_keep, through, to_fresh = into[t].reshape(4, n, -1)
+            np.multiply(later, by_fresh[t], out=to_fresh)
+            np.multiply(to_fresh, by_reset[t], out=to_reset)
+            np.multiply(later, by_keep[t], out=to_keep)
+            np.multiply(to_fresh, reset[t], out=through)
+            later *= keep[t]
+            later += w["carried"] @ into[t, : 3 * n]
+            later *= kept[t]
+        by_lane = into.transpose(0, 2, 1)
+        slopes["carried"] = (earlier @ by_lane[:, :, : 3 * n]).sum(axis=0)
+        given = np.r_[: 2 * n, 3 * n : 4 * n]
+        slopes["gates"] = (inputs.transpose(0, 2, 1) @ by_lane).sum(axis=0)[:, given]
+        slopes["gate_bias"] = into.sum(axis=2).sum(axis=0)[None, given]
+        gates = np.zeros((4 * n, n), w["gates"].dtype)
+        gates[given] = w["gates"].T
+        # Rows of one item are summed, number by number.
+        numbers = before.reshape(-1, 1) * n + np.arange(n)
+        summed = np.bincount(numbers.ravel(), (by_lane @ gates).ravel(), w["inputs"].size)
+        slopes["inputs"] = summed.reshape(-1, n).astype(back.dtype)
 
     def _stretches(self, table: np.ndarray, steps: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         before = np.vstack([np.full((1, table.shape[1]), END, np.int32), np.maximum(table[:-1], END)])
@@ -188,8 +235,9 @@ class GatedNetwork:
             self._slopes_of_reading(before, steps, back, slopes)
             for name, slope in slopes.items():
                 slope /= LANES * STEPS
-                self.squares[name] += np.square(slope).mean(axis=1)
-                self.weights[name] += RATE * slope / np.sqrt(self.squares[name] + LEAST_SQUARE)[:, None]
+                self.squares[name] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+                slope *= (RATE / np.sqrt(self.squares[name] + LEAST_SQUARE))[:, None]
+                self.weights[name] += slope
 
     def score(self, sequences: Sequence[np.ndarray]) -> list[float]:
         """Log chance of every sequence."""
@@ -199,7 +247,7 @@ class GatedNetwork:
         chances = np.zeros(table.shape[::-1], np.float32)
         state = np.zeros((table.shape[1], STATE), np.float32)
         # Few lanes are read further at a time, so that each class still has many items.
-        for rows, before, items in self._stretches(table, 4 * LANES * STEPS // table.shape[1]):
+        for rows, before, items in self._stretches(table, max(1, SCORE_ITEMS // table.shape[1])):
             states, _ = self._read(before, state)
             state, known = states[-1], items >= 0
             chances[:, rows].T[known] = self._predict(states[known], items[known])[0]

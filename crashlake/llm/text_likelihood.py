@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -92,8 +93,7 @@ class Vocabulary:
 
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Items of the words and the end, places of the words at hand, and the other words."""
-        place = self.place
-        found = np.array([place.get(w, -1) for w in words], np.int32)
+        found = np.fromiter(map(self.place.get, words, repeat(-1)), np.int32, len(words))
         items, others = np.empty(len(words) + 1, np.int32), np.flatnonzero(found < 0)
         items[-1] = END
         known = found >= 0

@@ -56,6 +56,29 @@ def test_network_gives_all_items_chances_that_sum_to_one():
     assert whole == pytest.approx(np.exp(network.score([np.array(begin)])[0]), rel=1e-3)
 
 
+def test_many_short_sequences_are_scored_side_by_side():
+    table, places = gated_network.lanes_of([np.array([i, 0]) for i in range(1000)])
+    assert table.shape == (2, 1000)
+    assert [table[row, lane] for lane, row in places] == list(range(1000))
+
+
+@pytest.mark.parametrize("largest", [1, 500])
+def test_chances_equal_plain_ones(largest):
+    network, random = GatedNetwork.from_counts(np.ones(200)), np.random.default_rng(5)
+    for name in ("classes", "items", "item_bias"):
+        network.weights[name] = random.uniform(-largest, largest, network.weights[name].shape).astype(np.float32)
+    w = {name: a.astype(float) for name, a in network.weights.items()}
+    states, items = random.uniform(-1, 1, (300, gated_network.STATE)), random.integers(0, 200, 300)
+    log_share = lambda scores, i: scores[i] - scores.max() - np.log(np.exp(scores - scores.max()).sum())
+    size, expected = gated_network.CLASS_ITEMS, []
+    for state, item in zip(states, items):
+        own = slice(item // size * size, (item // size + 1) * size)
+        of_class = log_share(w["classes"] @ state + w["class_bias"][:, 0], item // size)
+        expected.append(of_class + log_share(w["items"][own] @ state + w["item_bias"][own, 0], item % size))
+    got = network._predict(states.astype(np.float32), items)[0]
+    assert got == pytest.approx(np.maximum(expected, np.log(1e-30)), rel=1e-3, abs=1e-3)
+
+
 def test_slopes_equal_measured_ones(monkeypatch):
     monkeypatch.setattr(gated_network, "CLASS_ITEMS", 4)
     random = np.random.default_rng(3)
